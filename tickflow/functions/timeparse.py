@@ -17,3 +17,14 @@ def parse_iso_timestamp(text: Column) -> Column:
     ``try_cast`` never raises, so a well-shaped but impossible date is null too.
     """
     return F.when(text.rlike(ISO_DATETIME_PATTERN), text.try_cast("timestamp"))
+
+
+def utc_instant(moment) -> Column:
+    """Timestamp literal of a naive UTC ``datetime`` (or ``date``), independent of
+    the Python process's and the session's time zone."""
+    import datetime as dt
+    if isinstance(moment, dt.date) and not isinstance(moment, dt.datetime):
+        moment = dt.datetime(moment.year, moment.month, moment.day)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return F.lit(moment)

@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.timeparse import utc_instant
+
 # Recency order of ticks of one symbol: newest fetch first, then the smaller
 # source, the smaller coin id, and the larger price (nulls last).
 def tick_recency() -> list[Column]:
@@ -77,7 +79,7 @@ def filed_on_day(ticks: DataFrame, day: dt.date | str, column: str = "batch_time
     on their arrival day). A range on the raw column pushes down to Parquet."""
     start, end = day_bounds(day)
     c = F.col(column)
-    return ticks.where((c >= F.lit(start)) & (c < F.lit(end)))
+    return ticks.where((c >= utc_instant(start)) & (c < utc_instant(end)))
 
 
 def latest_for_day(ticks: DataFrame, day: dt.date | str) -> DataFrame:

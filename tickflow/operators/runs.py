@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.timeparse import utc_instant
+
 COUNTS = ["kafka_messages_sent", "mongodb_records_processed", "s3_records_uploaded"]
 
 
@@ -58,7 +60,7 @@ def recent_runs(runs: DataFrame, k: int = 10) -> DataFrame:
 def run_history(runs: DataFrame, as_of: dt.datetime, hours: int = 24) -> DataFrame:
     """Run attempts at or after ``as_of - hours`` (no upper bound), newest first."""
     since = as_of - dt.timedelta(hours=hours)
-    return run_metrics(runs.where(F.col("pipeline_run_timestamp") >= F.lit(since))) \
+    return run_metrics(runs.where(F.col("pipeline_run_timestamp") >= utc_instant(since))) \
         .orderBy(*run_recency())
 
 

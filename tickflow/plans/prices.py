@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import latest as L
 from tickflow.operators import movers as M
+from tickflow.functions.timeparse import utc_instant
 from tickflow.plans import params
+from tickflow.plans.job import job
 from tickflow.sources import tables
 
 LATEST_COLUMNS = ["symbol", "id", "name", "data_source", "fetch_timestamp", "current_price_usd",
@@ -45,6 +47,7 @@ def _ticks(spark, root):
     return tables.ticks(spark, root)
 
 
+@job
 def latest_per_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Newest tick of the first 100 symbols in symbol order (the default lookup)."""
     return L.latest_per_symbol(_ticks(spark, root), symbols=None, limit=100).select(LATEST_COLUMNS)
@@ -58,6 +61,7 @@ FROM newest ORDER BY symbol LIMIT 100
 """
 
 
+@job
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
     """Latest-prices view: newest tick of every symbol by rank, unranked first."""
     return L.latest_prices(_ticks(spark, root)).select(LATEST_COLUMNS)
@@ -71,6 +75,7 @@ FROM newest ORDER BY market_cap_rank ASC NULLS FIRST, symbol
 """
 
 
+@job
 def latest_for_day(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Newest tick per symbol among the rows filed on the report day."""
     day = day or params.report_day(spark)
@@ -86,6 +91,7 @@ FROM newest
 """
 
 
+@job
 def gainers_losers(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     """Top gaining and losing coins by 24h change, judged on each newest tick."""
     latest = L.latest_ticks(_ticks(spark, root))
@@ -110,6 +116,7 @@ FROM ranked WHERE position <= 10
 """
 
 
+@job
 def top_movers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Top-movers view: the symbols with the largest absolute newest 24h change."""
     latest = L.latest_ticks(_ticks(spark, root))
@@ -129,6 +136,7 @@ FROM ranked WHERE position <= 20
 """
 
 
+@job
 def top_movers_for_day(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Which coins moved most on the report day: newest tick per symbol among the
     day's lake rows, by absolute 24h change, no limit."""
@@ -147,6 +155,7 @@ ORDER BY abs(price_change_percentage_24h) DESC, symbol
 """
 
 
+@job
 def top_moving_snapshots(spark: SparkSession, root: str, day: dt.date | None = None,
                          k: int = 10) -> DataFrame:
     """The report day's ten single snapshots with the largest absolute change."""
@@ -169,6 +178,7 @@ FROM ranked WHERE position <= 10
 """
 
 
+@job
 def top_by_rank(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Dashboard table: first ten newest ticks by market-cap rank, unranked first."""
     latest = L.latest_ticks(_ticks(spark, root))
@@ -187,6 +197,7 @@ FROM ranked WHERE position <= 10
 """
 
 
+@job
 def watchlist_latest_prices(spark: SparkSession, root: str, list_name: str | None = None) -> DataFrame:
     """Newest tick of every coin id on a watchlist (ids without ticks are absent)."""
     from tickflow.operators.watchlist import watchlist_ids
@@ -215,6 +226,7 @@ FROM ranked WHERE rn = 1
 """
 
 
+@job
 def price_history(spark: SparkSession, root: str, symbol: str | None = None,
                   hours: int | None = None, as_of: dt.datetime | None = None) -> DataFrame:
     """Ticks of one symbol (upper-cased, matched exactly) at or after
@@ -223,7 +235,7 @@ def price_history(spark: SparkSession, root: str, symbol: str | None = None,
     hours = hours or params.HISTORY_HOURS
     since = (as_of or params.as_of(spark)) - dt.timedelta(hours=hours)
     t = _ticks(spark, root)
-    return (t.where((F.col("symbol") == symbol) & (F.col("fetch_timestamp") >= F.lit(since)))
+    return (t.where((F.col("symbol") == symbol) & (F.col("fetch_timestamp") >= utc_instant(since)))
             .orderBy("fetch_timestamp", "data_source", F.col("current_price_usd").asc_nulls_last())
             .select("symbol", "fetch_timestamp", "data_source", "current_price_usd",
                     "market_cap_usd", "total_volume_usd", "price_change_percentage_24h"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,10 +54,23 @@ def shared_dir(spark: SparkSession) -> str:
         current = None
     if current:
         return current.rstrip("/")
+    if _is_single_machine(spark):
+        # Driver and executors share one file system only in local mode.
+        folder = tempfile.mkdtemp(prefix="tickflow-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tickflow/{job}-{uuid.uuid4().hex[:12]}"
