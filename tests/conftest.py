@@ -14,7 +14,7 @@ import time
 import pytest
 from pyspark.sql import SparkSession
 
-from tickflow.session import RECOMMENDED_CONF
+from tickflow.session import LOCAL_CONF, RECOMMENDED_CONF
 
 
 def _data_dir() -> str | None:
@@ -32,12 +32,11 @@ def spark():
     builder = (SparkSession.builder.master("local[4]").appName("tickflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.driver.memory", "4g"))
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **LOCAL_CONF}.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()

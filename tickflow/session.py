@@ -20,6 +20,15 @@ RECOMMENDED_CONF = {
 }
 
 
+# Extra settings for single-machine runs over small tables: keep enough write
+# tasks when adaptive execution coalesces tiny shuffles, and list partition
+# folders with a few tasks instead of one per folder.
+LOCAL_CONF = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tickflow",
                   conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with tickflow's settings applied."""
@@ -57,7 +66,6 @@ def shared_dir(spark: SparkSession) -> str:
     if _is_single_machine(spark):
         # Driver and executors share one file system only in local mode.
         folder = tempfile.mkdtemp(prefix="tickflow-")
-        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
         return folder
     raise RuntimeError(
