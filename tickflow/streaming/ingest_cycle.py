@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators.watchlist import watchlist_ids
 from tickflow.plans import params
-from tickflow.plans.ingest import IngestStores, ingest_run, stored_ticks
+from tickflow.plans.ingest import SCHEDULED_INGEST_SQL, IngestStores, ingest_run, stored_ticks
 from tickflow.plans.job import job
 from tickflow.plans.payloads import EmptyWatchlistSelection
 from tickflow.session import new_run_dir
@@ -48,3 +48,9 @@ def ingest_cycle_stream(spark: SparkSession, root: str, base: str | None = None,
     return stored_ticks(spark, stores).select(
         "payload_id", "id", "symbol", "data_source", "fetch_timestamp", "current_price_usd",
         "year", "month", "day", "hour")
+
+
+# The stream's final store equals the batch ingest's rows over the whole table.
+INGEST_CYCLE_STREAM_SQL = SCHEDULED_INGEST_SQL.replace(
+    "current_price_usd, market_cap_usd, price_change_percentage_24h,\n       CAST(year",
+    "current_price_usd,\n       CAST(year")
