@@ -1,9 +1,15 @@
 """Newest row per key: the latest-prices lookups and views.
 
-The newest row is picked with ``row_number() == 1`` over a window partitioned by
-the key. Catalyst turns that filter into a ``WindowGroupLimit`` that already keeps
-one row per key and input partition *before* the shuffle, so a symbol holding a
-large share of all ticks is collapsed map-side and never lands whole on one task.
+Picking the newest tick per symbol is done in two steps. A hash aggregate finds
+each symbol's greatest fetch time (partial aggregation, no sort, reading two
+columns), and a semi-join keeps only the rows at that time; ties among those few
+candidates are broken with ``row_number() == 1`` over a window, which Catalyst
+runs as a ``WindowGroupLimit`` inside each input partition before the shuffle. A
+symbol holding a large share of all ticks is thus collapsed map-side and never
+lands whole on one task, and the full table is never sorted. The per-symbol
+maximum has one row per symbol; it is broadcast only after counting it against a
+row bound, and joined by shuffling both sides above that bound.
+
 Null filters are applied *after* the newest row is chosen: a symbol whose newest
 value is null drops out instead of falling back to an older tick.
 """
@@ -12,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +50,36 @@ def newest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+# Largest per-key table broadcast to the scan tasks (rows); bigger ones are joined
+# by shuffling both sides. One row holds a key and a timestamp.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def size_checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The table is computed once and kept (memory, then disk) for the join; the
+    row count is the size check, and above it the join shuffles instead.
+    """
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+def newest_by_time(df: DataFrame, keys: list[str], time_column: str,
+                   order: list[Column]) -> DataFrame:
+    """One row per ``keys``: among the rows at the key's greatest ``time_column``,
+    the first in ``order``. Rows without a time are never newest."""
+    top = df.groupBy(*keys).agg(F.max(time_column).alias("_top_time"))
+    top = size_checked_broadcast(top)
+    cond = [df[k] == top[k] for k in keys] + [df[time_column] == top["_top_time"]]
+    candidates = df.join(top, cond, "left_semi")
+    return newest_per_key(candidates, keys, order)
+
+
 def latest_ticks(ticks: DataFrame) -> DataFrame:
     """Newest tick of every symbol, symbols compared exactly as stored; null symbols ignored."""
-    return newest_per_key(ticks.where(F.col("symbol").isNotNull()), ["symbol"], tick_recency())
+    return newest_by_time(ticks.where(F.col("symbol").isNotNull()), ["symbol"], "fetch_timestamp",
+                          tick_recency())
 
 
 def latest_per_symbol(ticks: DataFrame, symbols: list[str] | None = None,
@@ -101,4 +135,4 @@ def latest_by_id(ticks: DataFrame, ids: DataFrame) -> DataFrame:
     wanted = ticks.join(ids.select("id").distinct(), "id", "left_semi")
     order = [F.col("fetch_timestamp").desc_nulls_last(), F.col("data_source").asc_nulls_last(),
              F.col("current_price_usd").desc_nulls_last()]
-    return newest_per_key(wanted, ["id"], order)
+    return newest_by_time(wanted, ["id"], "fetch_timestamp", order)
