@@ -42,3 +42,9 @@ def test_feed_producer_publishes_every_feed_record(spark, sf001):
     keyed = {(r.payload_id, r.entry): r.key for r in out.collect()}
     for r in feed.select("payload_id", "entry", "symbol").collect():
         assert keyed[(r.payload_id, r.entry)] == (r.symbol or None)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_feed_producer_matches_reference_sql(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    assert_same_rows(I.feed_producer(spark, root), I.FEED_PRODUCER_SQL, root)

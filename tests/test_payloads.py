@@ -103,3 +103,9 @@ def test_quarantine_is_the_complement(spark, request, tables):
 def test_select_watchlist_fails_when_nothing_is_watched(spark, sf001):
     with pytest.raises(P.EmptyWatchlistSelection):
         P.select_watchlist(spark, sf001, list_name="no-such-list")
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_quarantine_matches_reference_sql(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    assert_same_rows(P.payload_quarantine(spark, root), P.PAYLOAD_QUARANTINE_SQL, root)

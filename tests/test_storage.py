@@ -109,3 +109,12 @@ def test_market_overview_ingest_appends_only_valid(spark, sf001):
     snaps = S.N.normalize_global(tables.raw_payloads(spark, sf001))
     from tickflow.operators.validate import market_is_valid
     assert len(out) == snaps.where(market_is_valid()).count()
+
+
+@pytest.mark.parametrize("job,sql", [(S.backfill_lake, S.BACKFILL_LAKE_SQL),
+                                     (S.market_overview_ingest, S.MARKET_OVERVIEW_INGEST_SQL)],
+                         ids=["backfill_lake", "market_overview_ingest"])
+@pytest.mark.parametrize("tables_", ["sf001", "odd"])
+def test_payload_stores_match_reference_sql(spark, request, job, sql, tables_):
+    root = request.getfixturevalue(tables_)
+    assert_same_rows(job(spark, root), sql, root)

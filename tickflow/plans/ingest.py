@@ -29,7 +29,7 @@ from tickflow.operators.validate import validate_ticks
 from tickflow.operators.watchlist import on_watchlist, watchlist_ids
 from tickflow.plans import params
 from tickflow.plans.job import job
-from tickflow.plans.payloads import EmptyWatchlistSelection
+from tickflow.plans.payloads import NORMALIZE_MARKETS_FEED_SQL, EmptyWatchlistSelection
 from tickflow.session import new_run_dir
 from tickflow.sources import logs, tables
 from tickflow.sources.keyed import KeyedTable
@@ -110,6 +110,15 @@ def feed_producer(spark: SparkSession, root: str, topic_path: str | None = None,
         "v.price_change_percentage_24h", "v.producer_timestamp")
 
 
+FEED_PRODUCER_SQL = f"""
+WITH f AS ({NORMALIZE_MARKETS_FEED_SQL})
+SELECT payload_id, entry, 'crypto-raw-data' AS topic,
+       CASE WHEN coalesce(symbol, '') <> '' THEN symbol END AS key, symbol, current_price_usd,
+       price_change_percentage_24h, producer_timestamp
+FROM f
+"""
+
+
 @dataclass
 class IngestStores:
     """Where an ingest run writes: topic, tick store, lake, logs."""

@@ -301,3 +301,35 @@ detail AS ({NORMALIZE_COIN_DETAIL_SQL})
 SELECT payload_id, id, symbol, current_price_usd, fetch_timestamp
 FROM detail WHERE id IN (SELECT id FROM ids)
 """
+
+
+PAYLOAD_QUARANTINE_SQL = f"""
+WITH k AS (
+  SELECT payload_id, endpoint, http_status, body,
+         CASE WHEN endpoint = 'coins/markets' THEN 'markets'
+              WHEN starts_with(endpoint, 'coins/') THEN 'detail'
+              WHEN endpoint = 'global' THEN 'global'
+              WHEN endpoint = 'search/trending' THEN 'trending'
+              WHEN endpoint = 'fng' THEN 'fng' END AS kind
+  FROM raw_payloads),
+r AS (
+  SELECT payload_id, endpoint,
+         CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
+              WHEN body IS NULL THEN 'no_body'
+              WHEN NOT json_valid(body) THEN 'not_json'
+              WHEN kind IS NULL THEN 'unknown_endpoint'
+              WHEN kind = 'markets' AND json_type(body) <> 'ARRAY' THEN 'wrong_shape'
+              WHEN kind <> 'markets' AND json_type(body) <> 'OBJECT' THEN 'wrong_shape'
+              WHEN kind = 'global' AND json_type(body, '$.data') IS NULL THEN 'no_data'
+              WHEN kind = 'trending' AND coalesce(json_array_length(body, '$.coins'), 0) = 0
+                THEN 'no_data'
+              WHEN kind = 'fng' AND coalesce(json_type(body, '$.data[0]'), '') <> 'OBJECT'
+                THEN 'no_data'
+              WHEN kind = 'fng' AND ({_FNG_VALUE}) IS NULL THEN 'no_data'
+              WHEN kind = 'markets'
+                   AND len(list_filter(CAST(json_extract(body, '$') AS JSON[]),
+                                       lambda x: json_type(x) = 'OBJECT')) = 0 THEN 'no_data'
+              END AS reason
+  FROM k)
+SELECT payload_id, endpoint, reason FROM r WHERE reason IS NOT NULL
+"""

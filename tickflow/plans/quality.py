@@ -122,7 +122,8 @@ def coerce_timestamps(spark: SparkSession, root: str) -> DataFrame:
         "ath_date_ts", "atl_date_ts")
 
 
-def _iso_sql(column: str) -> str:
+def iso_timestamp_sql(column: str) -> str:
+    """ISO-8601 text to a UTC timestamp in SQL, null for any other text."""
     shape = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
     zoned = r"(Z|[+-]\d{2}:\d{2})$"
     return (f"CASE WHEN NOT regexp_full_match({column}, '{shape}') THEN NULL "
@@ -133,9 +134,9 @@ def _iso_sql(column: str) -> str:
 
 COERCE_TIMESTAMPS_SQL = f"""
 SELECT symbol, timezone('UTC', fetch_timestamp) AS fetch_timestamp, data_source, last_updated,
-       {_iso_sql('last_updated')} AS last_updated_ts,
-       {_iso_sql('ath_date')} AS ath_date_ts,
-       {_iso_sql('atl_date')} AS atl_date_ts
+       {iso_timestamp_sql('last_updated')} AS last_updated_ts,
+       {iso_timestamp_sql('ath_date')} AS ath_date_ts,
+       {iso_timestamp_sql('atl_date')} AS atl_date_ts
 FROM coin_ticks
 """
 

@@ -23,6 +23,12 @@ from tickflow.operators import storage_stats as S
 from tickflow.operators.validate import market_is_valid, validate_market
 from tickflow.plans import params
 from tickflow.plans.job import job
+from tickflow.plans.payloads import (
+    NORMALIZE_COIN_DETAIL_SQL,
+    NORMALIZE_GLOBAL_SQL,
+    NORMALIZE_MARKETS_SQL,
+)
+from tickflow.plans.quality import iso_timestamp_sql
 from tickflow.session import new_run_dir
 from tickflow.sources import logs, tables
 from tickflow.sources.lake import (
@@ -215,7 +221,8 @@ def lake_catalog_setup(spark: SparkSession, root: str, day: dt.date | None = Non
     day = day or params.report_day(spark)
     path = new_run_dir(spark, "lake")
     rows = lake_rows(tables.ticks(spark, root))
-    rows.hint("rebalance", *LAKE_PARTITIONS).sortWithinPartitions("symbol", "fetch_timestamp") \
+    rows.hint("rebalance", *LAKE_PARTITIONS) \
+        .sortWithinPartitions(*LAKE_PARTITIONS, "symbol", "fetch_timestamp") \
         .write.partitionBy(*LAKE_PARTITIONS).parquet(path)
     name = _table_name(path, "crypto_ticks")
     setup_catalog(spark, path, name, rows.schema)
@@ -292,7 +299,8 @@ def backfill_lake(spark: SparkSession, root: str, path: str | None = None) -> Da
         raise EmptyBatchError("no landed detail or market payload to backfill from")
     if not table.exists():
         table.declare(rows.schema)
-    (rows.hint("rebalance", *LAKE_PARTITIONS).sortWithinPartitions("symbol", "fetch_timestamp")
+    (rows.hint("rebalance", *LAKE_PARTITIONS)
+     .sortWithinPartitions(*LAKE_PARTITIONS, "symbol", "fetch_timestamp")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*LAKE_PARTITIONS).parquet(path))
     table.register(parts)
@@ -301,6 +309,25 @@ def backfill_lake(spark: SparkSession, root: str, path: str | None = None) -> Da
         "fetch_timestamp", "current_price_usd", "last_updated_ts", "year", "month", "day", "hour")
 
 
+BACKFILL_LAKE_SQL = f"""
+WITH detail AS ({NORMALIZE_COIN_DETAIL_SQL}),
+markets AS ({NORMALIZE_MARKETS_SQL}),
+t AS (
+  SELECT payload_id, 0 AS entry, id, symbol, data_source, fetch_timestamp, current_price_usd,
+         last_updated FROM detail
+  UNION ALL
+  SELECT payload_id, entry, id, symbol, data_source, fetch_timestamp, current_price_usd,
+         last_updated FROM markets)
+SELECT payload_id, CAST(entry AS INTEGER) AS entry, id, symbol, data_source, fetch_timestamp,
+       current_price_usd, {iso_timestamp_sql('last_updated')} AS last_updated_ts,
+       CAST(year(fetch_timestamp) AS INTEGER) AS year,
+       CAST(month(fetch_timestamp) AS INTEGER) AS month,
+       CAST(day(fetch_timestamp) AS INTEGER) AS day,
+       CAST(hour(fetch_timestamp) AS INTEGER) AS hour
+FROM t
+"""
+
+
 @job
 def market_overview_ingest(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Flatten global-market responses, quarantine invalid snapshots and append the
@@ -319,6 +346,20 @@ def market_overview_ingest(spark: SparkSession, root: str, store_path: str | Non
         "market_cap_change_percentage_24h", "fetch_timestamp")
 
 
+MARKET_OVERVIEW_INGEST_SQL = f"""
+WITH g AS ({NORMALIZE_GLOBAL_SQL})
+SELECT payload_id, total_market_cap_usd, total_volume_24h_usd, bitcoin_dominance_percentage,
+       ethereum_dominance_percentage, active_cryptocurrencies, markets,
+       market_cap_change_percentage_24h, fetch_timestamp
+FROM g
+WHERE fetch_timestamp IS NOT NULL AND coalesce(data_source, '') <> ''
+  AND coalesce(total_market_cap_usd >= 0, true) AND coalesce(total_volume_24h_usd >= 0, true)
+  AND coalesce(active_cryptocurrencies >= 0, true)
+  AND coalesce(bitcoin_dominance_percentage BETWEEN 0 AND 100, true)
+  AND coalesce(ethereum_dominance_percentage BETWEEN 0 AND 100, true)
+"""
+
+
 def load_store(spark: SparkSession, rows: DataFrame, path: str, name: str, time_column: str,
                date_column: str) -> LakeTable:
     """Bulk-load a snapshot of a row store into a table partitioned by the UTC

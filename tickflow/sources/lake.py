@@ -147,9 +147,11 @@ class LakeTable:
             self.declare(rows.schema)
         else:
             self.add_new_columns(rows.schema)
-        out = rows.hint("rebalance", *self.partitions)
-        if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
+        # The writer needs rows ordered by partition; ordering by the partition
+        # columns and then ``sort_by`` meets that with one sort and keeps each
+        # file ordered for row-group skipping.
+        out = rows.hint("rebalance", *self.partitions) \
+            .sortWithinPartitions(*self.partitions, *(sort_by or []))
         out.write.mode("append").partitionBy(*self.partitions).parquet(self.path)
         self.register(written)
         return written

@@ -79,7 +79,7 @@ class TickStore:
                 inserted = sum(r["count"] for r in per_day)
                 if inserted:
                     (new.hint("rebalance", STORE_PARTITION)
-                     .sortWithinPartitions("symbol", "fetch_timestamp")
+                     .sortWithinPartitions(STORE_PARTITION, "symbol", "fetch_timestamp")
                      .write.mode("append").partitionBy(STORE_PARTITION).parquet(self.table.path))
                     self.table.register(sorted((r[STORE_PARTITION],) for r in per_day))
             finally:
