@@ -82,3 +82,18 @@ def _is_single_machine(spark: SparkSession) -> bool:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tickflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def observed(observation, **defaults) -> dict:
+    """Metrics of an ``Observation`` after its action ran.
+
+    When Spark found the observed plan empty and skipped it, no metrics exist;
+    the given defaults are returned instead.
+    """
+    try:
+        values = observation.get
+    except Exception:
+        return dict(defaults)
+    if not values:
+        return dict(defaults)
+    return {**defaults, **{k: v for k, v in values.items() if v is not None}}

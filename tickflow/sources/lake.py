@@ -17,11 +17,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.functions.timeparse import parse_iso_timestamp
+from tickflow.session import observed
 
 LAKE_PARTITIONS = ["year", "month", "day", "hour"]
 LAKE_DATABASE = "market_lake"
@@ -132,36 +133,32 @@ class LakeTable:
         absent, add new columns and register the written partitions.
 
         Returns the written partitions. Refuses an empty batch unless
-        ``allow_empty``, in which case nothing is written.
+        ``allow_empty``, in which case nothing is written. The written partitions
+        are gathered while writing (an observation of the write), so the batch is
+        computed once.
         """
-        # The distinct partitions need only the partition columns (a pruned scan)
-        # and double as the emptiness check.
-        written = self._partitions_of(rows)
-        if not written:
-            if allow_empty:
-                if not self.exists():
-                    self.declare(rows.schema)
-                return []
-            raise EmptyBatchError(f"refusing to write an empty batch to {self.name}")
+        if rows.isEmpty():
+            if not allow_empty:
+                raise EmptyBatchError(f"refusing to write an empty batch to {self.name}")
+            if not self.exists():
+                self.declare(rows.schema)
+            return []
         if not self.exists():
             self.declare(rows.schema)
         else:
             self.add_new_columns(rows.schema)
+        seen = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
+        watched = rows.observe(seen, F.collect_set(F.struct(*self.partitions)).alias("parts"))
         # The writer needs rows ordered by partition; ordering by the partition
         # columns and then ``sort_by`` meets that with one sort and keeps each
         # file ordered for row-group skipping.
-        out = rows.hint("rebalance", *self.partitions) \
+        out = watched.hint("rebalance", *self.partitions) \
             .sortWithinPartitions(*self.partitions, *(sort_by or []))
         out.write.mode("append").partitionBy(*self.partitions).parquet(self.path)
+        written = sorted(tuple(r) for r in observed(seen, parts=[])["parts"])
         self.register(written)
         return written
 
-    def _partitions_of(self, rows: DataFrame) -> list[tuple]:
-        # One small row per distinct partition of the batch (hours of its time
-        # span), reduced by Spark before reaching the driver.
-        parts = rows.select(*self.partitions).distinct().collect()
-        return sorted(tuple(r) for r in parts)
-
 
 def _sql_value(v) -> str:
     if isinstance(v, str):

@@ -13,14 +13,15 @@ stored day (dynamic partition pruning when the batch is small).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators.latest import newest_per_key
 from tickflow.operators.validate import validate_ticks
+from tickflow.session import observed
 from tickflow.sources.lake import LakeTable
 
 STORE_KEY = ["symbol", "fetch_timestamp", "data_source"]
@@ -59,33 +60,36 @@ class TickStore:
 
     def upsert(self, incoming: DataFrame, quarantine_path: str | None = None,
                order: list[Column] | None = None) -> UpsertReport:
-        checked = validate_ticks(incoming).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = checked.agg(F.count(F.lit(1)).alias("n"),
-                                 F.count_if(~F.col("valid")).alias("bad")).collect()[0]
-            if quarantine_path and counts.bad:
-                checked.where(~F.col("valid")).write.mode("append").parquet(quarantine_path)
-            valid = checked.where(F.col("valid")).drop("failed_rules", "valid")
-            winners = newest_per_key(valid, STORE_KEY, order or first_write_order())
-            winners = winners.withColumn(STORE_PARTITION, F.to_date("fetch_timestamp"))
-            if not self.table.exists():
-                self.table.declare(winners.schema)
-            stored = self.read().select(*STORE_KEY, STORE_PARTITION)
-            cond = [winners[STORE_PARTITION] == stored[STORE_PARTITION]] + [
-                winners[k].eqNullSafe(stored[k]) for k in STORE_KEY]
-            new = winners.join(stored, cond, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                per_day = new.groupBy(STORE_PARTITION).count().collect()
-                inserted = sum(r["count"] for r in per_day)
-                if inserted:
-                    (new.hint("rebalance", STORE_PARTITION)
-                     .sortWithinPartitions(STORE_PARTITION, "symbol", "fetch_timestamp")
-                     .write.mode("append").partitionBy(STORE_PARTITION).parquet(self.table.path))
-                    self.table.register(sorted((r[STORE_PARTITION],) for r in per_day))
-            finally:
-                new.unpersist()
-            valid_n = counts.n - counts.bad
-            return UpsertReport(incoming=counts.n, rejected=counts.bad, inserted=inserted,
-                                duplicates=valid_n - inserted)
-        finally:
-            checked.unpersist()
+        # The rules are cheap column expressions; re-reading the columnar input
+        # for each of the two writes is faster than caching every wide row.
+        checked = validate_ticks(incoming)
+        tag = uuid.uuid4().hex[:8]
+        seen = Observation(f"incoming_{tag}")
+        counted = checked.observe(seen, F.count(F.lit(1)).alias("n"),
+                                  F.count_if(~F.col("valid")).alias("bad"))
+        if quarantine_path:
+            counted.where(~F.col("valid")).write.mode("append").parquet(quarantine_path)
+        else:
+            counted.write.format("noop").mode("overwrite").save()
+        counts = observed(seen, n=0, bad=0)
+        valid = checked.where(F.col("valid")).drop("failed_rules", "valid")
+        winners = newest_per_key(valid, STORE_KEY, order or first_write_order())
+        winners = winners.withColumn(STORE_PARTITION, F.to_date("fetch_timestamp"))
+        if not self.table.exists():
+            self.table.declare(winners.schema)
+        stored = self.read().select(*STORE_KEY, STORE_PARTITION)
+        cond = [winners[STORE_PARTITION] == stored[STORE_PARTITION]] + [
+            winners[k].eqNullSafe(stored[k]) for k in STORE_KEY]
+        new = winners.join(stored, cond, "left_anti")
+        written = Observation(f"inserted_{tag}")
+        new = new.observe(written, F.count(F.lit(1)).alias("n"),
+                          F.collect_set(F.col(STORE_PARTITION)).alias("days"))
+        (new.hint("rebalance", STORE_PARTITION)
+         .sortWithinPartitions(STORE_PARTITION, "symbol", "fetch_timestamp")
+         .write.mode("append").partitionBy(STORE_PARTITION).parquet(self.table.path))
+        result = observed(written, n=0, days=[])
+        inserted = int(result["n"])
+        self.table.register(sorted((d,) for d in result["days"]))
+        valid_n = int(counts["n"]) - int(counts["bad"])
+        return UpsertReport(incoming=int(counts["n"]), rejected=int(counts["bad"]),
+                            inserted=inserted, duplicates=valid_n - inserted)

@@ -10,12 +10,14 @@ timestamps as UTC ISO text; keys are UTF-8 text.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickflow.functions.timeparse import utc_instant
+from tickflow.session import observed
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -52,7 +54,7 @@ class FileTopic:
         self.path = path
 
     def publish(self, messages: DataFrame, at: dt.datetime | None = None) -> PublishReport:
-        obs = Observation("publish")
+        obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         stamped = messages.withColumns({
             "key": F.encode("key", "UTF-8"),
             "value": F.encode("value", "UTF-8"),
@@ -60,7 +62,7 @@ class FileTopic:
         }).observe(obs, F.count(F.lit(1)).alias("n"),
                    F.count_if(F.col("value").isNull()).alias("failed"))
         stamped.where(F.col("value").isNotNull()).write.mode("append").parquet(self.path)
-        m = obs.get
+        m = observed(obs, n=0, failed=0)
         return PublishReport(sent=int(m["n"]) - int(m["failed"]), failed=int(m["failed"]))
 
 
@@ -71,8 +73,8 @@ class KafkaTopic:
         self.bootstrap = bootstrap_servers
 
     def publish(self, messages: DataFrame, at: dt.datetime | None = None) -> PublishReport:
-        obs = Observation("publish")
+        obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         counted = messages.observe(obs, F.count(F.lit(1)).alias("n"))
         (counted.select("key", "value", "topic", "partition").write.format("kafka")
          .option("kafka.bootstrap.servers", self.bootstrap).save())
-        return PublishReport(sent=int(obs.get["n"]), failed=0)
+        return PublishReport(sent=int(observed(obs, n=0)["n"]), failed=0)
