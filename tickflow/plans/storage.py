@@ -288,22 +288,18 @@ def backfill_rows(payloads: DataFrame) -> DataFrame:
 def backfill_lake(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Rebuild the lake's tick history from all landed detail and market payloads.
 
-    Writes with dynamic partition overwrite, so only the hours present in the
-    rebuild are replaced, then registers exactly those partitions.
+    The rebuilt hours are written as a new version folder and exactly those
+    partitions are pointed at it (registered when new); other hours and the
+    previous files are left as they are.
     """
     path = path or new_run_dir(spark, "backfill")
     rows = backfill_rows(tables.raw_payloads(spark, root))
     table = LakeTable(spark, path, _table_name(path, "crypto_ticks_backfill"))
-    parts = sorted(tuple(r) for r in rows.select(*LAKE_PARTITIONS).distinct().collect())
-    if not parts:
+    if rows.isEmpty():
         raise EmptyBatchError("no landed detail or market payload to backfill from")
     if not table.exists():
         table.declare(rows.schema)
-    (rows.hint("rebalance", *LAKE_PARTITIONS)
-     .sortWithinPartitions(*LAKE_PARTITIONS, "symbol", "fetch_timestamp")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*LAKE_PARTITIONS).parquet(path))
-    table.register(parts)
+    table.attach(table.write_version(rows, sort_by=["symbol", "fetch_timestamp"]))
     return table.table().select(
         "payload_id", F.col("entry").cast("int").alias("entry"), "id", "symbol", "data_source",
         "fetch_timestamp", "current_price_usd", "last_updated_ts", "year", "month", "day", "hour")

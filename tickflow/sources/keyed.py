@@ -13,8 +13,6 @@ exactly-once results on top of at-least-once batch delivery.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,18 +53,8 @@ class KeyedTable:
             both = incoming.unionByName(stored.select(*incoming.columns))
             order = [F.col("_incoming").asc()] if prefer is None else list(prefer)
             merged = newest_per_key(both, self.key, order + [F.col("_incoming").asc()])
-            version = f"{self.table.path}/v-{uuid.uuid4().hex[:12]}"
-            (merged.drop("_incoming").hint("rebalance", self.date_column)
-             .write.partitionBy(self.date_column).parquet(version))
-            registered = {r[0] for r in self.table.registered().collect()}
-            for day in touched:
-                location = f"{version}/{self.date_column}={day.isoformat()}"
-                if day in registered:
-                    self.table.relocate((day,), location)
-                else:
-                    self.spark.sql(
-                        f"ALTER TABLE {self.table.name} ADD IF NOT EXISTS PARTITION "
-                        f"({self.date_column}=DATE '{day.isoformat()}') LOCATION '{location}'")
+            locations = self.table.write_version(merged.drop("_incoming"))
+            self.table.attach(locations)
             return len(touched)
         finally:
             incoming.unpersist()

@@ -119,6 +119,36 @@ class LakeTable:
             for p in partitions)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
+    def attach(self, locations: dict[tuple, str]) -> None:
+        """Point partitions at folders: registered ones are moved, new ones are
+        added with their location (one statement for all new partitions)."""
+        if not locations:
+            return
+        have = {tuple(r) for r in self.registered().collect()}
+        new = {p: loc for p, loc in locations.items() if p not in have}
+        for p, loc in locations.items():
+            if p in have:
+                self.relocate(p, loc)
+        if new:
+            specs = " ".join(
+                "PARTITION (" + ", ".join(f"{c}={_sql_value(v)}" for c, v in zip(self.partitions, p))
+                + f") LOCATION '{loc}'" for p, loc in sorted(new.items()))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+
+    def write_version(self, rows: DataFrame, sort_by: list[str] | None = None) -> dict[tuple, str]:
+        """Write ``rows`` as a new version folder of the table, partitioned like
+        it, and return each written partition's folder. Nothing existing is
+        replaced or removed; ``attach`` makes the version visible."""
+        version = f"{self.path}/v-{uuid.uuid4().hex[:12]}"
+        seen = Observation(f"version_{uuid.uuid4().hex[:8]}")
+        watched = rows.observe(seen, F.collect_set(F.struct(*self.partitions)).alias("parts"))
+        (watched.hint("rebalance", *self.partitions)
+         .sortWithinPartitions(*self.partitions, *(sort_by or []))
+         .write.partitionBy(*self.partitions).parquet(version))
+        parts = sorted(tuple(r) for r in observed(seen, parts=[])["parts"])
+        return {p: version + "/" + "/".join(f"{c}={_path_value(v)}" for c, v in zip(self.partitions, p))
+                for p in parts}
+
     def relocate(self, partition: tuple, location: str) -> None:
         """Point one registered partition at a rewritten copy of its rows."""
         spec = ", ".join(f"{c}={_sql_value(v)}" for c, v in zip(self.partitions, partition))
@@ -168,6 +198,10 @@ def _sql_value(v) -> str:
     return str(v)
 
 
+def _path_value(v) -> str:
+    return v.isoformat() if isinstance(v, dt.date) else str(v)
+
+
 def run_suffix() -> str:
     return uuid.uuid4().hex[:10]
 
