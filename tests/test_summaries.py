@@ -1,6 +1,5 @@
 """Rollups and summaries match their reference SQL; sketches stay within 5%."""
 
-import duckdb
 import pytest
 
 from tickflow.plans import summaries as S

@@ -8,7 +8,6 @@ strings, missing or null nested objects give nulls but keep the row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.operators import normalize as N
 from tickflow.operators.watchlist import on_watchlist, watchlist_ids
