@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every tickflow job relies on: UTC wall clock for partition columns,
-# adaptive execution for partition coalescing and skewed joins.
+# adaptive execution for partition coalescing and skewed joins, and a disk-backed
+# state store for streaming aggregations whose state grows with symbols x hours.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -41,7 +44,8 @@ def build_session(master: str | None = None, app_name: str = "tickflow",
 
 
 def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable part of ``RECOMMENDED_CONF`` to a live session."""
+    """Apply the runtime-settable part of ``RECOMMENDED_CONF`` to a live session
+    (the state store choice only affects queries started afterwards)."""
     for key, value in RECOMMENDED_CONF.items():
         if key.startswith("spark.sql."):
             spark.conf.set(key, value)
