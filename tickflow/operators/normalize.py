@@ -64,30 +64,59 @@ def _usd(v: Column, path: str) -> Column:
     return J.get_double(v, f"{path}.usd")
 
 
-def _detail_fields(v: Column) -> dict[str, Column]:
-    md = "$.market_data"
-    return {
-        "id": J.get_string(v, "$.id"),
-        "symbol": upper_symbol(J.node(v, "$.symbol")),
-        "name": J.get_string(v, "$.name"),
-        "current_price_usd": _usd(v, f"{md}.current_price"),
-        "market_cap_usd": _usd(v, f"{md}.market_cap"),
-        "total_volume_usd": _usd(v, f"{md}.total_volume"),
-        "price_change_24h": J.get_double(v, f"{md}.price_change_24h"),
-        "price_change_percentage_24h": J.get_double(v, f"{md}.price_change_percentage_24h"),
-        "price_change_percentage_7d": J.get_double(v, f"{md}.price_change_percentage_7d"),
-        "price_change_percentage_30d": J.get_double(v, f"{md}.price_change_percentage_30d"),
-        "market_cap_rank": J.get_int(v, "$.market_cap_rank"),
-        "circulating_supply": J.get_double(v, f"{md}.circulating_supply"),
-        "total_supply": J.get_double(v, f"{md}.total_supply"),
-        "max_supply": J.get_double(v, f"{md}.max_supply"),
-        "ath": _usd(v, f"{md}.ath"),
-        "ath_date": J.get_string(v, f"{md}.ath_date.usd"),
-        "atl": _usd(v, f"{md}.atl"),
-        "atl_date": J.get_string(v, f"{md}.atl_date.usd"),
-        "last_updated": J.get_string(v, "$.last_updated"),
-        "sparkline_7d": J.as_double_array(J.node(v, f"{md}.sparkline_7d.price")),
-    }
+# Typed readers of one extracted JSON node, by field kind.
+_READERS = {
+    "double": J.as_double,
+    "int": J.as_int,
+    "string": J.as_string,
+    "symbol": upper_symbol,
+    "doubles": J.as_double_array,
+}
+
+
+def read_fields(rows: DataFrame, source: str, spec: dict[str, tuple[str, str]],
+                keep: list[str]) -> DataFrame:
+    """Typed fields of the JSON variant column ``source``.
+
+    ``spec`` maps output name to (JSON path, kind). The nodes are extracted in a
+    first projection and typed in a second one; each node is looked up once and
+    the generated code stays small.
+    """
+    v = F.col(source)
+    nodes = rows.select(*keep, *[J.node(v, path).alias(f"_n_{name}")
+                                 for name, (path, _) in spec.items()])
+    return nodes.select(*keep, *[_READERS[kind](F.col(f"_n_{name}")).alias(name)
+                                 for name, (_, kind) in spec.items()])
+
+
+_MD = "$.market_data"
+
+# Fields of a coin-detail response: output name -> (JSON path, kind).
+DETAIL_FIELDS = {
+    "id": ("$.id", "string"),
+    "symbol": ("$.symbol", "symbol"),
+    "name": ("$.name", "string"),
+    "current_price_usd": (f"{_MD}.current_price.usd", "double"),
+    "market_cap_usd": (f"{_MD}.market_cap.usd", "double"),
+    "total_volume_usd": (f"{_MD}.total_volume.usd", "double"),
+    "price_change_24h": (f"{_MD}.price_change_24h", "double"),
+    "price_change_percentage_24h": (f"{_MD}.price_change_percentage_24h", "double"),
+    "price_change_percentage_7d": (f"{_MD}.price_change_percentage_7d", "double"),
+    "price_change_percentage_30d": (f"{_MD}.price_change_percentage_30d", "double"),
+    "market_cap_rank": ("$.market_cap_rank", "int"),
+    "circulating_supply": (f"{_MD}.circulating_supply", "double"),
+    "total_supply": (f"{_MD}.total_supply", "double"),
+    "max_supply": (f"{_MD}.max_supply", "double"),
+    "ath": (f"{_MD}.ath.usd", "double"),
+    "ath_date": (f"{_MD}.ath_date.usd", "string"),
+    "atl": (f"{_MD}.atl.usd", "double"),
+    "atl_date": (f"{_MD}.atl_date.usd", "string"),
+    "last_updated": ("$.last_updated", "string"),
+    "sparkline_7d": (f"{_MD}.sparkline_7d.price", "doubles"),
+}
+
+QUOTE_FIELDS = {name: DETAIL_FIELDS[name] for name in
+                ["id", "symbol", "name", "current_price_usd", "market_cap_usd"]}
 
 
 DETAIL_COLUMNS = ["payload_id", "id", "symbol", "name", "current_price_usd", "market_cap_usd",
@@ -101,8 +130,7 @@ DETAIL_COLUMNS = ["payload_id", "id", "symbol", "name", "current_price_usd", "ma
 def normalize_coin_detail(payloads: DataFrame) -> DataFrame:
     """One typed tick per coin-detail response (JSON object body)."""
     rows = _landed(payloads, "detail").where(_is_object_body())
-    v = F.col("_v")
-    out = rows.select("payload_id", "fetched_at", *[c.alias(n) for n, c in _detail_fields(v).items()])
+    out = read_fields(rows, "_v", DETAIL_FIELDS, ["payload_id", "fetched_at"])
     return out.withColumns({
         "distance_from_ath_percent": distance_from_ath("current_price_usd", "ath"),
         "data_source": F.lit("coingecko"),
@@ -113,14 +141,9 @@ def normalize_coin_detail(payloads: DataFrame) -> DataFrame:
 def normalize_coin_quote(payloads: DataFrame) -> DataFrame:
     """The short quote record of the single-coin feed, from coin-detail responses."""
     rows = _landed(payloads, "detail").where(_is_object_body())
-    v = F.col("_v")
-    return rows.select(
-        "payload_id",
-        J.get_string(v, "$.id").alias("id"),
-        upper_symbol(J.node(v, "$.symbol")).alias("symbol"),
-        J.get_string(v, "$.name").alias("name"),
-        _usd(v, "$.market_data.current_price").alias("current_price_usd"),
-        _usd(v, "$.market_data.market_cap").alias("market_cap_usd"),
+    out = read_fields(rows, "_v", QUOTE_FIELDS, ["payload_id", "fetched_at"])
+    return out.select(
+        "payload_id", "id", "symbol", "name", "current_price_usd", "market_cap_usd",
         F.col("fetched_at").alias("producer_timestamp"),
         F.lit("coingecko_single").alias("data_source"),
         F.lit("single_api").alias("fetch_method"))
@@ -135,46 +158,40 @@ def _market_entries(payloads: DataFrame) -> DataFrame:
     return items.where(J.kind(F.col("_e")) == "object")
 
 
-def _market_fields(e: Column) -> dict[str, Column]:
-    def d(name):
-        return J.get_double(e, f"$.{name}")
-    return {
-        "id": J.get_string(e, "$.id"),
-        "symbol": upper_symbol(J.node(e, "$.symbol")),
-        "name": J.get_string(e, "$.name"),
-        "current_price_usd": d("current_price"),
-        "market_cap_usd": d("market_cap"),
-        "total_volume_usd": d("total_volume"),
-        "market_cap_rank": J.get_int(e, "$.market_cap_rank"),
-        "fully_diluted_valuation": d("fully_diluted_valuation"),
-        "high_24h": d("high_24h"),
-        "low_24h": d("low_24h"),
-        "price_change_24h": d("price_change_24h"),
-        "price_change_percentage_24h": d("price_change_percentage_24h"),
-        "price_change_percentage_7d": d("price_change_percentage_7d_in_currency"),
-        "price_change_percentage_30d": d("price_change_percentage_30d_in_currency"),
-        "market_cap_change_24h": d("market_cap_change_24h"),
-        "market_cap_change_percentage_24h": d("market_cap_change_percentage_24h"),
-        "circulating_supply": d("circulating_supply"),
-        "total_supply": d("total_supply"),
-        "max_supply": d("max_supply"),
-        "ath": d("ath"),
-        "ath_change_percentage": d("ath_change_percentage"),
-        "ath_date": J.get_string(e, "$.ath_date"),
-        "atl": d("atl"),
-        "atl_change_percentage": d("atl_change_percentage"),
-        "atl_date": J.get_string(e, "$.atl_date"),
-        "last_updated": J.get_string(e, "$.last_updated"),
-        "sparkline_7d": J.as_double_array(J.node(e, "$.sparkline_in_7d.price")),
+def _market_spec() -> dict[str, tuple[str, str]]:
+    doubles = ["fully_diluted_valuation", "high_24h", "low_24h", "price_change_24h",
+               "price_change_percentage_24h", "market_cap_change_24h",
+               "market_cap_change_percentage_24h", "circulating_supply", "total_supply",
+               "max_supply", "ath", "ath_change_percentage", "atl", "atl_change_percentage"]
+    spec = {
+        "id": ("$.id", "string"),
+        "symbol": ("$.symbol", "symbol"),
+        "name": ("$.name", "string"),
+        "current_price_usd": ("$.current_price", "double"),
+        "market_cap_usd": ("$.market_cap", "double"),
+        "total_volume_usd": ("$.total_volume", "double"),
+        "market_cap_rank": ("$.market_cap_rank", "int"),
+        "price_change_percentage_7d": ("$.price_change_percentage_7d_in_currency", "double"),
+        "price_change_percentage_30d": ("$.price_change_percentage_30d_in_currency", "double"),
+        "ath_date": ("$.ath_date", "string"),
+        "atl_date": ("$.atl_date", "string"),
+        "last_updated": ("$.last_updated", "string"),
+        "sparkline_7d": ("$.sparkline_in_7d.price", "doubles"),
     }
+    spec.update({name: (f"$.{name}", "double") for name in doubles})
+    return spec
+
+
+# Fields of one bulk-market entry: output name -> (JSON path, kind).
+MARKET_FIELDS = _market_spec()
+FEED_FIELDS = {**MARKET_FIELDS,
+               "price_change_percentage_1h": ("$.price_change_percentage_1h_in_currency", "double")}
 
 
 def normalize_markets(payloads: DataFrame) -> DataFrame:
     """One typed tick per coin entry of bulk market responses."""
-    entries = _market_entries(payloads)
-    e = F.col("_e")
-    out = entries.select("payload_id", F.col("entry").cast("int").alias("entry"), "fetched_at",
-                         *[c.alias(n) for n, c in _market_fields(e).items()])
+    entries = _market_entries(payloads).withColumn("entry", F.col("entry").cast("int"))
+    out = read_fields(entries, "_e", MARKET_FIELDS, ["payload_id", "entry", "fetched_at"])
     return out.withColumns({"data_source": F.lit("coingecko_markets"),
                             "fetch_timestamp": F.col("fetched_at")}).drop("fetched_at")
 
@@ -183,12 +200,8 @@ def normalize_markets_feed(payloads: DataFrame) -> DataFrame:
     """Bulk market entries as the feed producer's records: adds the 1h change,
     distance from the all-time high and producer metadata; the fetch time is the
     producer timestamp."""
-    entries = _market_entries(payloads)
-    e = F.col("_e")
-    out = entries.select("payload_id", F.col("entry").cast("int").alias("entry"), "fetched_at",
-                         *[c.alias(n) for n, c in _market_fields(e).items()],
-                         J.get_double(e, "$.price_change_percentage_1h_in_currency")
-                         .alias("price_change_percentage_1h"))
+    entries = _market_entries(payloads).withColumn("entry", F.col("entry").cast("int"))
+    out = read_fields(entries, "_e", FEED_FIELDS, ["payload_id", "entry", "fetched_at"])
     return out.withColumns({
         "distance_from_ath_percent": distance_from_ath("current_price_usd", "ath"),
         "producer_timestamp": F.col("fetched_at"),
@@ -202,20 +215,19 @@ def normalize_global(payloads: DataFrame, dominance_keys: tuple[str, str] = DOMI
     """Market snapshots from global-market responses that carry a ``data`` key."""
     rows = _landed(payloads, "global").where(_is_object_body()
                                              & J.node(F.col("_v"), "$.data").isNotNull())
-    v = F.col("_v")
     first, second = dominance_keys
-    return rows.select(
-        "payload_id",
-        _usd(v, "$.data.total_market_cap").alias("total_market_cap_usd"),
-        _usd(v, "$.data.total_volume").alias("total_volume_24h_usd"),
-        J.get_double(v, f"$.data.market_cap_percentage.{first}").alias("bitcoin_dominance_percentage"),
-        J.get_double(v, f"$.data.market_cap_percentage.{second}").alias("ethereum_dominance_percentage"),
-        J.get_int(v, "$.data.active_cryptocurrencies").alias("active_cryptocurrencies"),
-        J.get_int(v, "$.data.markets").alias("markets"),
-        J.get_double(v, "$.data.market_cap_change_percentage_24h_usd")
-        .alias("market_cap_change_percentage_24h"),
-        F.lit("coingecko_global").alias("data_source"),
-        F.col("fetched_at").alias("fetch_timestamp"))
+    spec = {
+        "total_market_cap_usd": ("$.data.total_market_cap.usd", "double"),
+        "total_volume_24h_usd": ("$.data.total_volume.usd", "double"),
+        "bitcoin_dominance_percentage": (f"$.data.market_cap_percentage.{first}", "double"),
+        "ethereum_dominance_percentage": (f"$.data.market_cap_percentage.{second}", "double"),
+        "active_cryptocurrencies": ("$.data.active_cryptocurrencies", "int"),
+        "markets": ("$.data.markets", "int"),
+        "market_cap_change_percentage_24h": ("$.data.market_cap_change_percentage_24h_usd", "double"),
+    }
+    out = read_fields(rows, "_v", spec, ["payload_id", "fetched_at"])
+    return out.select("payload_id", *spec, F.lit("coingecko_global").alias("data_source"),
+                      F.col("fetched_at").alias("fetch_timestamp"))
 
 
 def normalize_trending(payloads: DataFrame) -> DataFrame:
