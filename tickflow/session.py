@@ -24,11 +24,13 @@ RECOMMENDED_CONF = {
 
 
 # Extra settings for single-machine runs over small tables: keep enough write
-# tasks when adaptive execution coalesces tiny shuffles, and list partition
-# folders with a few tasks instead of one per folder.
+# tasks when adaptive execution coalesces tiny shuffles, list partition folders
+# with a few tasks instead of one per folder, and commit task output directly
+# (the local file system renames each file at job commit otherwise).
 LOCAL_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
 }
 
 
