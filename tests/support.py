@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with its reference SQL run in DuckDB."""
+"""Helpers to compare a Spark result with its SQL twin run in DuckDB."""
 
 from __future__ import annotations
 

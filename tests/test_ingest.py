@@ -15,7 +15,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, job, sql, tables):
+def test_matches_sql_twin(spark, request, job, sql, tables):
     root = request.getfixturevalue(tables)
     assert_same_rows(job(spark, root), sql, root)
 
@@ -45,6 +45,6 @@ def test_feed_producer_publishes_every_feed_record(spark, sf001):
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_feed_producer_matches_reference_sql(spark, request, tables):
+def test_feed_producer_matches_sql_twin(spark, request, tables):
     root = request.getfixturevalue(tables)
     assert_same_rows(I.feed_producer(spark, root), I.FEED_PRODUCER_SQL, root)

@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, job, sql, tables):
+def test_matches_sql_twin(spark, request, job, sql, tables):
     root = request.getfixturevalue(tables)
     assert_same_rows(job(spark, root), sql, root)
 
@@ -106,6 +106,6 @@ def test_select_watchlist_fails_when_nothing_is_watched(spark, sf001):
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_quarantine_matches_reference_sql(spark, request, tables):
+def test_quarantine_matches_sql_twin(spark, request, tables):
     root = request.getfixturevalue(tables)
     assert_same_rows(P.payload_quarantine(spark, root), P.PAYLOAD_QUARANTINE_SQL, root)

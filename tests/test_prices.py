@@ -1,4 +1,4 @@
-"""Price lookups and views match their reference SQL on the test tables."""
+"""Price lookups and views match their SQL twins on the test tables."""
 
 import pytest
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, job, sql, tables):
+def test_matches_sql_twin(spark, request, job, sql, tables):
     root = request.getfixturevalue(tables)
     n = assert_same_rows(job(spark, root), sql, root)
     assert n >= 0

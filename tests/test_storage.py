@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables_", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, job, sql, tables_):
+def test_matches_sql_twin(spark, request, job, sql, tables_):
     root = request.getfixturevalue(tables_)
     assert_same_rows(job(spark, root), sql, root)
 
@@ -115,6 +115,6 @@ def test_market_overview_ingest_appends_only_valid(spark, sf001):
                                      (S.market_overview_ingest, S.MARKET_OVERVIEW_INGEST_SQL)],
                          ids=["backfill_lake", "market_overview_ingest"])
 @pytest.mark.parametrize("tables_", ["sf001", "odd"])
-def test_payload_stores_match_reference_sql(spark, request, job, sql, tables_):
+def test_payload_stores_match_sql_twin(spark, request, job, sql, tables_):
     root = request.getfixturevalue(tables_)
     assert_same_rows(job(spark, root), sql, root)

@@ -1,4 +1,4 @@
-"""Rollups and summaries match their reference SQL; sketches stay within 5%."""
+"""Rollups and summaries match their SQL twins; sketches stay within 5%."""
 
 import pytest
 
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, job, sql, tables):
+def test_matches_sql_twin(spark, request, job, sql, tables):
     root = request.getfixturevalue(tables)
     assert_same_rows(job(spark, root), sql, root)
 

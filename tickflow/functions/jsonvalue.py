@@ -4,7 +4,7 @@
 looks paths up without re-parsing. Variant casts are lenient (the string "5" casts
 to 5.0), so every accessor first checks the JSON type with ``schema_of_variant``
 on the extracted scalar: a value of the wrong JSON type reads as null, as the
-payload contracts require.
+payload rules require.
 """
 
 from __future__ import annotations

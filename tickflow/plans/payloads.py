@@ -1,6 +1,6 @@
 """Jobs over landed API payloads: flattening, quarantine and watchlist selection.
 
-The reference SQL twins use DuckDB's JSON functions, an independent statement
+The SQL twins use DuckDB's JSON functions, an independent statement
 of the same typing rules: numbers must be JSON numbers, text must be JSON
 strings, missing or null nested objects give nulls but keep the row.
 """

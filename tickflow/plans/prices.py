@@ -1,6 +1,6 @@
 """Price lookups and views over the tick store: latest prices, movers, ranks.
 
-Each job has a reference SQL twin (``*_SQL``) that states the same answer over
+Each job has an SQL twin (``*_SQL``) that states the same answer over
 the stored tables as plain SQL; the tests run it in DuckDB and compare.
 """
 

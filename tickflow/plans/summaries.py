@@ -1,6 +1,6 @@
 """Rollups and analytical summaries over ticks and market snapshots.
 
-Each job with a fixed answer has a reference SQL twin (``*_SQL``) stating it over
+Each job with a fixed answer has an SQL twin (``*_SQL``) stating it over
 the stored tables; the tests run that SQL in DuckDB and compare.
 """
 
