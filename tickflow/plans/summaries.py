@@ -21,6 +21,11 @@ from tickflow.session import new_run_dir
 from tickflow.sources import tables
 
 
+def hourly_rollup_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly rollup as a DataFrame, before it is written."""
+    return A.hourly_rollup(tables.ticks(spark, root))
+
+
 @job
 def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the hourly rollup per symbol and fetch hour.
@@ -29,7 +34,7 @@ def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     ``hourly_rollup`` view at it, so the table is replaced as a whole and readers
     never see a half-written state. Older versions stay for the retention job.
     """
-    rollup = A.hourly_rollup(tables.ticks(spark, root))
+    rollup = hourly_rollup_plan(spark, root)
     target = new_run_dir(spark, "hourly_rollup")
     rollup.write.mode("errorifexists").parquet(target)
     table = spark.read.parquet(target)
