@@ -118,3 +118,23 @@ def test_market_overview_ingest_appends_only_valid(spark, sf001):
 def test_payload_stores_match_sql_twin(spark, request, job, sql, tables_):
     root = request.getfixturevalue(tables_)
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_keyed_table_appends_and_compacts(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tickflow.sources.keyed import KeyedTable
+    path = new_run_dir(spark, "keyed_probe")
+    table = KeyedTable(spark, path, "keyed_probe_" + path.rsplit("-", 1)[-1], ["k"], "d", "t",
+                       prefer=lambda: [F.col("seq").asc()])
+    t = dt.datetime(2024, 4, 1, 10)
+    schema = "k string, t timestamp, seq int, v double"
+    table.append(spark.createDataFrame([("a", t, 2, 2.0), ("b", t, 1, 1.0)], schema))
+    table.append(spark.createDataFrame([("a", t, 1, 1.5), ("a", t, 3, 3.0)], schema))
+    table.append(spark.createDataFrame([("a", t, 1, 1.5)], schema))  # a replayed batch
+    view = {r.k: (r.seq, r.v) for r in table.read().collect()}
+    assert view == {"a": (1, 1.5), "b": (1, 1.0)}
+    assert table.stored().count() == 5
+    table.compact([t.date()])
+    assert table.stored().count() == 2
+    assert {r.k: (r.seq, r.v) for r in table.read().collect()} == view

@@ -2,8 +2,8 @@
 
 One ingest run takes landed coin-detail payloads, flattens them, keeps the
 watched coins, publishes them as JSON to the raw topic, quarantines ticks that
-break the store rules, merges the rest into the tick store (per key the smallest
-payload id wins), appends them to the hour-partitioned lake under their batch
+break the store rules, appends the rest to the tick store (whose view keeps the
+smallest payload id per key), appends them to the hour-partitioned lake under their batch
 time, appends a run record and then applies retention to the store. The same
 ``ingest_run`` serves the batch job and every micro-batch of the continuous job.
 """
@@ -135,7 +135,8 @@ class IngestStores:
         return cls(
             topic=FileTopic(f"{base}/topic"),
             store=KeyedTable(spark, f"{base}/tick_store", f"ingest_store_{tag}", STORE_KEY,
-                             "fetch_date", "fetch_timestamp"),
+                             "fetch_date", "fetch_timestamp",
+                             prefer=lambda: [F.col("payload_id").asc()]),
             lake=LakeTable(spark, f"{base}/lake", f"ingest_lake_{tag}"),
             run_log=f"{base}/run_log",
             quarantine=f"{base}/quarantine",
@@ -195,11 +196,10 @@ def ingest_run(spark: SparkSession, payloads: DataFrame, watched_ids: DataFrame,
         if not rejected.isEmpty():
             logs.append_log(rejected, stores.quarantine)
         valid = checked.where(F.col("valid")).drop("failed_rules", "valid")
-        stores.store.merge(valid, prefer=[F.col("payload_id").asc()])
+        stores.store.append(valid)
         keys = valid.select(*STORE_KEY).distinct()
-        cond = [stores.store.read()[k].eqNullSafe(keys[k]) for k in STORE_KEY]
-        stored = stores.store.read().join(keys, cond, "left_semi")
-        _write_run_part(stored, stores.ledger, run_id)
+        days = sorted(r[0] for r in valid.select(F.to_date("fetch_timestamp")).distinct().collect())
+        _write_run_part(stores.store.view_of(keys, days), stores.ledger, run_id)
         uploaded = stores.lake.append(
             lake_rows(valid.withColumn("batch_timestamp", F.col("fetch_timestamp"))),
             sort_by=["symbol", "fetch_timestamp"], allow_empty=True)
@@ -208,7 +208,7 @@ def ingest_run(spark: SparkSession, payloads: DataFrame, watched_ids: DataFrame,
         _write_run_part(_run_record(spark, run_id, started, sent, n_valid, n_uploaded, "success")
                         .drop("run_id"), stores.run_log, run_id)
         cutoff = (as_of or params.as_of(spark)) - dt.timedelta(days=params.TICK_RETENTION_DAYS)
-        if stores.store.table.exists():
+        if stores.store.exists():
             expire_rows(stores.store.table, "fetch_timestamp", cutoff)
         return n_valid
     finally:

@@ -1,19 +1,22 @@
-"""A keyed table that micro-batches merge into.
+"""A keyed table that micro-batches append to and readers merge.
 
-The table is external and partitioned by a date column. ``merge`` combines the
-incoming rows with the stored rows of the date partitions they touch, keeps one
-row per key by a given preference order, writes the merged partitions to a new
-version folder and points the catalog partitions at it. Partitions that the
-batch does not touch are never read or rewritten.
+Rows are appended as they arrive (``insertInto`` the catalog table, partitioned
+by a date column), so a micro-batch costs in proportion to its own size however
+large the table is. The current view keeps, per key, the first row in the
+table's preference order (the earliest arrival for a first-write-wins store,
+the newest update for a rollup), chosen by a window that Spark limits inside
+each input partition before the shuffle.
 
-Merging is idempotent: running the same batch again (a retried or replayed
-micro-batch after a restart) yields the same rows, so streaming jobs get
-exactly-once results on top of at-least-once batch delivery.
+Appending is idempotent for the view: a micro-batch replayed after a restart
+adds copies of rows already present, and the view is unchanged. ``compact``
+rewrites chosen date partitions to their view rows into a new version folder
+and repoints the partitions, without touching other partitions or removing files.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,38 +26,47 @@ from tickflow.sources.lake import LakeTable
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, name: str, key: list[str],
-                 date_column: str, time_column: str):
+                 date_column: str, time_column: str, prefer: Callable[[], list[Column]]):
         self.spark = spark
         self.key = key
         self.date_column = date_column
         self.time_column = time_column
+        self.prefer = prefer
         self.table = LakeTable(spark, path, name, partitions=[date_column])
 
-    def read(self) -> DataFrame:
+    def exists(self) -> bool:
+        return self.table.exists()
+
+    def stored(self) -> DataFrame:
+        """Every appended row, copies included."""
         return self.table.table()
 
-    def merge(self, rows: DataFrame, prefer: list[Column] | None = None) -> int:
-        """Merge ``rows`` in; per key the first row in ``prefer`` order is kept.
-
-        Without ``prefer`` incoming rows replace stored ones. Returns the number
-        of partitions rewritten.
-        """
-        incoming = rows.withColumn(self.date_column, F.to_date(self.time_column)) \
-            .withColumn("_incoming", F.lit(0))
-        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = sorted(r[0] for r in incoming.select(self.date_column).distinct().collect())
-            if not touched:
-                return 0
-            if not self.table.exists():
-                self.table.declare(incoming.drop("_incoming").schema)
-            stored = self.read().where(F.col(self.date_column).isin(touched)) \
-                .withColumn("_incoming", F.lit(1))
-            both = incoming.unionByName(stored.select(*incoming.columns))
-            order = [F.col("_incoming").asc()] if prefer is None else list(prefer)
-            merged = newest_per_key(both, self.key, order + [F.col("_incoming").asc()])
-            locations = self.table.write_version(merged.drop("_incoming"))
-            self.table.attach(locations)
-            return len(touched)
-        finally:
-            incoming.unpersist()
+    def read(self) -> DataFrame:
+        """The current view: one row per key, the first in preference order."""
+        return newest_per_key(self.stored(), self.key, self.prefer()).drop(self.date_column)
+
+    def view_of(self, keys: DataFrame, days: list) -> DataFrame:
+        """View rows of the given keys, reading only the given date partitions."""
+        rows = self.stored().where(F.col(self.date_column).isin(days))
+        cond = [rows[k].eqNullSafe(keys[k]) for k in self.key]
+        return newest_per_key(rows.join(keys, cond, "left_semi"), self.key, self.prefer()) \
+            .drop(self.date_column)
+
+    def append(self, rows: DataFrame) -> None:
+        """Append rows (any number, copies allowed); new date partitions are
+        registered by the insert itself."""
+        dated = rows.withColumn(self.date_column, F.to_date(self.time_column))
+        if not self.table.exists():
+            self.table.declare(dated.schema)
+        columns = self.stored().columns
+        (dated.select(*columns).hint("rebalance", self.date_column)
+         .sortWithinPartitions(self.date_column, *self.key)
+         .write.insertInto(self.table.name))
+
+    def compact(self, days: list) -> None:
+        """Rewrite the given date partitions to one row per key."""
+        if not days:
+            return
+        rows = self.stored().where(F.col(self.date_column).isin(days))
+        view = newest_per_key(rows, self.key, self.prefer())
+        self.table.attach(self.table.write_version(view, sort_by=list(self.key)))

@@ -4,7 +4,7 @@ Every micro-batch (every five minutes, or all available payloads at once) is one
 ingest run: flatten, keep watched coins, publish, store once per key, append to
 the lake, record the run, apply retention. The micro-batch id is the run id, so a
 batch replayed after a restart is recognised and not ingested twice; the tick
-store merge keeps the smallest payload id per key across batches.
+store's view keeps the smallest payload id per key across batches.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import messages as Msg
+from tickflow.operators.latest import newest_per_key
 from tickflow.plans.job import job
 from tickflow.session import new_run_dir
 from tickflow.sources.keyed import KeyedTable
@@ -182,11 +183,15 @@ def tick_store_stream(spark: SparkSession, root: str, base: str | None = None,
                       trigger: str | None = None) -> DataFrame:
     """Insert raw-topic feed records into the tick store once per key; the first
     record of a key by (Kafka time, partition, offset) wins, later ones are
-    duplicates. Unusable records go to the rejected output with a reason."""
+    duplicates. Unusable records go to the rejected output with a reason.
+
+    Each micro-batch appends its records (first per key within the batch); the
+    store's view keeps the first record per key over all batches, so a record
+    that arrives in a later batch with an earlier Kafka time still wins."""
     run = StreamRun(spark, "tick_store_stream", base)
     store = KeyedTable(spark, run.out("store"), "tick_stream_" + run.base.rsplit("-", 1)[-1],
                        ["symbol", "fetch_timestamp", "data_source"], "fetch_date",
-                       "fetch_timestamp")
+                       "fetch_timestamp", prefer=_first_by_arrival)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ticks = Msg.feed_ticks(Msg.decode(batch)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -197,7 +202,7 @@ def tick_store_stream(spark: SparkSession, root: str, base: str | None = None,
             good = ticks.where(F.col("reject_reason").isNull()).select(
                 "symbol", "fetch_timestamp", "data_source", "current_price_usd", "topic",
                 "partition", "offset", F.col("timestamp").alias("kafka_ts"))
-            store.merge(good, prefer=_first_by_arrival())
+            store.append(newest_per_key(good, store.key, _first_by_arrival()))
         finally:
             ticks.unpersist()
 
@@ -217,13 +222,17 @@ def hourly_rollup_stream(spark: SparkSession, root: str, base: str | None = None
                          trigger: str | None = None) -> DataFrame:
     """Keep the hourly rollup of raw-topic records current. The aggregation has
     no watermark, so a record counts however late it arrives; each micro-batch
-    emits the updated hours, which replace their rows in the rollup table."""
+    emits the updated hours, appended to the rollup table, whose view keeps each
+    hour's newest values."""
     run = StreamRun(spark, "hourly_rollup_stream", base)
     rollup = KeyedTable(spark, run.out("rollup"), "rollup_stream_" + run.base.rsplit("-", 1)[-1],
-                        ["symbol", "hour"], "rollup_date", "hour")
+                        ["symbol", "hour"], "rollup_date", "hour",
+                        prefer=lambda: [F.col("batch_id").desc()])
     groups = Msg.hourly_rollup_records(Msg.rollup_records(Msg.decode(file_topics(spark, root))))
+    # Update mode emits the current values of the hours a batch changed; the
+    # newest batch's row of an hour is its current value.
     writer = (groups.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: rollup.merge(df)))
+              .foreachBatch(lambda df, bid: rollup.append(df.withColumn("batch_id", F.lit(bid)))))
     q = runner.start(writer, run.checkpoint, trigger)
     if trigger is None:
         runner.run_until_done(q)
