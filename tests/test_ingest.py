@@ -4,7 +4,7 @@ import pytest
 
 from tickflow.plans import ingest as I
 from tickflow.session import new_run_dir
-from tickflow.streaming.ingest_cycle import ingest_cycle_stream
+from tickflow.streaming.ingest_cycle import INGEST_CYCLE_STREAM_SQL, ingest_cycle_stream
 from tests.support import assert_same_rows
 
 CASES = [
@@ -22,10 +22,7 @@ def test_matches_sql_twin(spark, request, job, sql, tables):
 
 def test_stream_equals_batch_ingest(spark, sf001):
     stream_rows = ingest_cycle_stream(spark, sf001)
-    sql = I.SCHEDULED_INGEST_SQL.replace(
-        "current_price_usd, market_cap_usd, price_change_percentage_24h,",
-        "current_price_usd,")
-    assert_same_rows(stream_rows, sql, sf001)
+    assert_same_rows(stream_rows, INGEST_CYCLE_STREAM_SQL, sf001)
 
 
 def test_ingest_rerun_stores_same_rows(spark, sf0001):

@@ -195,7 +195,9 @@ def ingest_run(spark: SparkSession, payloads: DataFrame, watched_ids: DataFrame,
         rejected = checked.where(~F.col("valid"))
         if not rejected.isEmpty():
             logs.append_log(rejected, stores.quarantine)
-        valid = checked.where(F.col("valid")).drop("failed_rules", "valid")
+        # The tick store keeps caps and volumes as whole dollars (bigint).
+        valid = checked.where(F.col("valid")).drop("failed_rules", "valid").withColumns({
+            c: F.round(c).try_cast("bigint") for c in ["market_cap_usd", "total_volume_usd"]})
         stores.store.append(valid)
         keys = valid.select(*STORE_KEY).distinct()
         days = sorted(r[0] for r in valid.select(F.to_date("fetch_timestamp")).distinct().collect())
@@ -290,7 +292,8 @@ r AS (
                                ORDER BY payload_id) AS rn
   FROM v)
 SELECT payload_id, id, symbol, data_source, timezone('UTC', fetch_timestamp) AS fetch_timestamp,
-       current_price_usd, market_cap_usd, price_change_percentage_24h,
+       current_price_usd, TRY_CAST(round(market_cap_usd) AS BIGINT) AS market_cap_usd,
+       price_change_percentage_24h,
        CAST(year(timezone('UTC', fetch_timestamp)) AS INTEGER) AS year,
        CAST(month(timezone('UTC', fetch_timestamp)) AS INTEGER) AS month,
        CAST(day(timezone('UTC', fetch_timestamp)) AS INTEGER) AS day,

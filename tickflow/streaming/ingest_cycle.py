@@ -52,5 +52,6 @@ def ingest_cycle_stream(spark: SparkSession, root: str, base: str | None = None,
 
 # The stream's final store equals the batch ingest's rows over the whole table.
 INGEST_CYCLE_STREAM_SQL = SCHEDULED_INGEST_SQL.replace(
-    "current_price_usd, market_cap_usd, price_change_percentage_24h,\n       CAST(year",
+    "current_price_usd, TRY_CAST(round(market_cap_usd) AS BIGINT) AS market_cap_usd,\n"
+    "       price_change_percentage_24h,\n       CAST(year",
     "current_price_usd,\n       CAST(year")
