@@ -51,15 +51,22 @@ def decoded_values(topic_path: str, spark: SparkSession, schema: str) -> DataFra
 
 
 @job
-def publish_ticks(spark: SparkSession, root: str, topic_path: str | None = None) -> DataFrame:
+def publish_ticks(spark: SparkSession, root: str, topic_path: str | None = None,
+                  sink=None) -> DataFrame:
     """Publish detail-fetch ticks as JSON messages keyed by symbol to the raw
     topic, stamped with the publishing stage's lineage; returns the published
-    messages by their decoded fields."""
+    messages by their decoded fields. ``sink`` may be a ``KafkaTopic``; the
+    messages are then also written to the file-backed log at ``topic_path``
+    that the result is read from."""
     topic_path = topic_path or new_run_dir(spark, "topic")
     ticks = tables.ticks(spark, root).where(F.col("data_source") == "coingecko")
     stamped = stamp_publish_lineage(ticks, _now())
-    report = FileTopic(topic_path).publish(to_messages(stamped, symbol_key(F.col("symbol")),
-                                                       RAW_TOPIC))
+    messages = to_messages(stamped, symbol_key(F.col("symbol")), RAW_TOPIC)
+    if sink is not None:
+        sent = sink.publish(messages)
+        if sent.failed:
+            raise RuntimeError(f"{sent.failed} messages could not be published")
+    report = FileTopic(topic_path).publish(messages)
     if report.failed:
         raise RuntimeError(f"{report.failed} messages could not be published")
     schema = ("symbol string, fetch_timestamp timestamp, current_price_usd double, "

@@ -1,6 +1,8 @@
 """Streaming jobs of the consumer side: decode, route, alert, store, roll up.
 
-Each job reads the topic log as a stream, runs with a checkpoint below a fresh
+Each job reads the topic log as a stream (the file-backed log under ``root``, or
+any stream with the Kafka source's columns passed as ``source``, such as
+``streaming.sources.kafka_topics``), runs with a checkpoint below a fresh
 folder of the shared folder, and here processes everything available before
 returning its output read back as a batch DataFrame. With ``trigger`` set to a
 duration the same query runs continuously; restarted on the same checkpoint it
@@ -46,6 +48,12 @@ class StreamRun:
         return self.spark.read.parquet(self.out(name))
 
 
+def _messages(spark: SparkSession, root: str, source: DataFrame | None) -> DataFrame:
+    """The message stream: ``source`` when given (e.g. ``kafka_topics(...)``),
+    else the file-backed topic log under ``root``."""
+    return source if source is not None else file_topics(spark, root)
+
+
 def _latest_batch(df: DataFrame) -> DataFrame:
     """Rows of the newest micro-batch of a snapshot output."""
     newest = df.agg(F.max("batch_id").alias("b"))
@@ -54,7 +62,7 @@ def _latest_batch(df: DataFrame) -> DataFrame:
 
 @job
 def decode_messages(spark: SparkSession, root: str, base: str | None = None,
-                    trigger: str | None = None) -> DataFrame:
+                    trigger: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Decode every message's JSON value with its metadata; values that are not
     JSON objects also go to the rejected output with the reason."""
     run = StreamRun(spark, "decode_messages", base)
@@ -71,7 +79,7 @@ def decode_messages(spark: SparkSession, root: str, base: str | None = None,
         finally:
             decoded.unpersist()
 
-    q = runner.for_each_batch(file_topics(spark, root), handle, run.checkpoint, trigger)
+    q = runner.for_each_batch(_messages(spark, root, source), handle, run.checkpoint, trigger)
     if trigger is None:
         runner.run_until_done(q)
     return run.read("decoded").select(DECODED_COLUMNS)
@@ -79,10 +87,10 @@ def decode_messages(spark: SparkSession, root: str, base: str | None = None,
 
 @job
 def route_by_topic(spark: SparkSession, root: str, base: str | None = None,
-                   trigger: str | None = None) -> DataFrame:
+                   trigger: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Route decodable messages by topic and mark whether each succeeded."""
     run = StreamRun(spark, "route_by_topic", base)
-    routed = Msg.route(Msg.decode(file_topics(spark, root))).select(
+    routed = Msg.route(Msg.decode(_messages(spark, root, source))).select(
         "topic", "partition", "offset", "route", "succeeded")
     q = runner.to_files(routed, run.out("routed"), run.checkpoint, trigger)
     if trigger is None:
@@ -92,18 +100,20 @@ def route_by_topic(spark: SparkSession, root: str, base: str | None = None,
 
 @job
 def alert_stream(spark: SparkSession, root: str, base: str | None = None,
-                 trigger: str | None = None) -> DataFrame:
+                 trigger: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Price alerts of priced raw-topic records whose 24h change passes 10%."""
     run = StreamRun(spark, "alert_stream", base)
-    alerts = Msg.record_alerts(Msg.priced_raw_records(Msg.decode(file_topics(spark, root))))
+    decoded = Msg.decode(_messages(spark, root, source))
+    alerts = Msg.record_alerts(Msg.priced_raw_records(decoded))
     q = runner.to_files(alerts.select(ALERT_COLUMNS), run.out("alerts"), run.checkpoint, trigger)
     if trigger is None:
         runner.run_until_done(q)
     return run.read("alerts")
 
 
-def _stats_query(spark: SparkSession, root: str, run: StreamRun, trigger: str | None):
-    stats = Msg.consumer_stats(Msg.decode(file_topics(spark, root)))
+def _stats_query(spark: SparkSession, root: str, run: StreamRun, trigger: str | None,
+                 source: DataFrame | None = None):
+    stats = Msg.consumer_stats(Msg.decode(_messages(spark, root, source)))
     writer = (stats.writeStream.outputMode("complete")
               .foreachBatch(lambda df, bid: runner.write_batch(df, run.out("stats"), bid)))
     return runner.start(writer, f"{run.checkpoint}-stats", trigger)
@@ -111,11 +121,11 @@ def _stats_query(spark: SparkSession, root: str, run: StreamRun, trigger: str |
 
 @job
 def consumer_stats(spark: SparkSession, root: str, base: str | None = None,
-                   trigger: str | None = None) -> DataFrame:
+                   trigger: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Consumer health over the topic stream; counts live in the query's state
     and survive restarts through its checkpoint."""
     run = StreamRun(spark, "consumer_stats", base)
-    q = _stats_query(spark, root, run, trigger)
+    q = _stats_query(spark, root, run, trigger, source)
     if trigger is None:
         runner.run_until_done(q)
     return Msg.stats_with_rate(_latest_batch(run.read("stats")))
@@ -123,11 +133,14 @@ def consumer_stats(spark: SparkSession, root: str, base: str | None = None,
 
 @job
 def subscribe_messages(spark: SparkSession, root: str, starting: str = "earliest",
-                       base: str | None = None, trigger: str | None = None) -> DataFrame:
+                       base: str | None = None, trigger: str | None = None,
+                       source: DataFrame | None = None) -> DataFrame:
     """Deliver every message of the raw and processed topics with key and value
-    as text (invalid bytes replaced)."""
+    as text (invalid bytes replaced). ``source`` may be a broker subscription
+    (``kafka_topics`` with these topics, ``starting`` and 500 records per trigger)."""
     run = StreamRun(spark, "subscribe_messages", base)
-    stream = file_topics(spark, root, [Msg.RAW_TOPIC, Msg.PROCESSED_TOPIC], starting=starting)
+    stream = source if source is not None else file_topics(
+        spark, root, [Msg.RAW_TOPIC, Msg.PROCESSED_TOPIC], starting=starting)
     out = stream.select("topic", "partition", "offset",
                         Msg.utf8_text(F.col("key")).alias("key"),
                         Msg.utf8_text(F.col("value")).alias("value"), "timestamp")
@@ -139,7 +152,7 @@ def subscribe_messages(spark: SparkSession, root: str, starting: str = "earliest
 
 @job
 def stream_consumer(spark: SparkSession, root: str, base: str | None = None,
-                    trigger: str | None = None) -> DataFrame:
+                    trigger: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """The topic consumer: enrich priced raw records, pass processed records
     through, write alerts and rejects, and keep consumer statistics."""
     run = StreamRun(spark, "stream_consumer", base)
@@ -166,8 +179,9 @@ def stream_consumer(spark: SparkSession, root: str, base: str | None = None,
         finally:
             decoded.unpersist()
 
-    records_q = runner.for_each_batch(file_topics(spark, root), handle, run.checkpoint, trigger)
-    stats_q = _stats_query(spark, root, run, trigger)
+    records_q = runner.for_each_batch(_messages(spark, root, source), handle, run.checkpoint,
+                                      trigger)
+    stats_q = _stats_query(spark, root, run, trigger, source)
     if trigger is None:
         runner.run_until_done(records_q)
         runner.run_until_done(stats_q)
@@ -180,7 +194,7 @@ def _first_by_arrival():
 
 @job
 def tick_store_stream(spark: SparkSession, root: str, base: str | None = None,
-                      trigger: str | None = None) -> DataFrame:
+                      trigger: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Insert raw-topic feed records into the tick store once per key; the first
     record of a key by (Kafka time, partition, offset) wins, later ones are
     duplicates. Unusable records go to the rejected output with a reason.
@@ -206,7 +220,7 @@ def tick_store_stream(spark: SparkSession, root: str, base: str | None = None,
         finally:
             ticks.unpersist()
 
-    q = runner.for_each_batch(file_topics(spark, root), handle, run.checkpoint, trigger)
+    q = runner.for_each_batch(_messages(spark, root, source), handle, run.checkpoint, trigger)
     if trigger is None:
         runner.run_until_done(q)
     if not store.table.exists():
@@ -219,7 +233,7 @@ def tick_store_stream(spark: SparkSession, root: str, base: str | None = None,
 
 @job
 def hourly_rollup_stream(spark: SparkSession, root: str, base: str | None = None,
-                         trigger: str | None = None) -> DataFrame:
+                         trigger: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Keep the hourly rollup of raw-topic records current. The aggregation has
     no watermark, so a record counts however late it arrives; each micro-batch
     emits the updated hours, appended to the rollup table, whose view keeps each
@@ -228,7 +242,8 @@ def hourly_rollup_stream(spark: SparkSession, root: str, base: str | None = None
     rollup = KeyedTable(spark, run.out("rollup"), "rollup_stream_" + run.base.rsplit("-", 1)[-1],
                         ["symbol", "hour"], "rollup_date", "hour",
                         prefer=lambda: [F.col("batch_id").desc()])
-    groups = Msg.hourly_rollup_records(Msg.rollup_records(Msg.decode(file_topics(spark, root))))
+    decoded = Msg.decode(_messages(spark, root, source))
+    groups = Msg.hourly_rollup_records(Msg.rollup_records(decoded))
     # Update mode emits the current values of the hours a batch changed; the
     # newest batch's row of an hour is its current value.
     writer = (groups.writeStream.outputMode("update")
