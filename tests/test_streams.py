@@ -74,3 +74,13 @@ def test_tick_store_stream_replay_is_idempotent(spark, sf0001):
 def test_subscribe_from_latest_delivers_nothing_present(spark, sf0001):
     out = J.subscribe_messages(spark, sf0001, starting="latest")
     assert out.count() == 0
+
+
+def test_continuous_trigger_processes_what_is_available(spark, sf0001):
+    once = J.alert_stream(spark, sf0001).count()
+    running = J.alert_stream(spark, sf0001, trigger="1 second")
+    try:
+        assert running.count() == once
+    finally:
+        for q in spark.streams.active:
+            q.stop()

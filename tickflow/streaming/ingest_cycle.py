@@ -43,8 +43,7 @@ def ingest_cycle_stream(spark: SparkSession, root: str, base: str | None = None,
 
     stream = landed_table(spark, root, "raw_payloads", max_files=max_files)
     q = runner.for_each_batch(stream, handle, f"{base}/checkpoint", trigger)
-    if trigger is None:
-        runner.run_until_done(q)
+    runner.settle(q, trigger)
     return stored_ticks(spark, stores).select(
         "payload_id", "id", "symbol", "data_source", "fetch_timestamp", "current_price_usd",
         "year", "month", "day", "hour")

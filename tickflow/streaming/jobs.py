@@ -80,8 +80,7 @@ def decode_messages(spark: SparkSession, root: str, base: str | None = None,
             decoded.unpersist()
 
     q = runner.for_each_batch(_messages(spark, root, source), handle, run.checkpoint, trigger)
-    if trigger is None:
-        runner.run_until_done(q)
+    runner.settle(q, trigger)
     return run.read("decoded").select(DECODED_COLUMNS)
 
 
@@ -93,8 +92,7 @@ def route_by_topic(spark: SparkSession, root: str, base: str | None = None,
     routed = Msg.route(Msg.decode(_messages(spark, root, source))).select(
         "topic", "partition", "offset", "route", "succeeded")
     q = runner.to_files(routed, run.out("routed"), run.checkpoint, trigger)
-    if trigger is None:
-        runner.run_until_done(q)
+    runner.settle(q, trigger)
     return run.read("routed")
 
 
@@ -106,8 +104,7 @@ def alert_stream(spark: SparkSession, root: str, base: str | None = None,
     decoded = Msg.decode(_messages(spark, root, source))
     alerts = Msg.record_alerts(Msg.priced_raw_records(decoded))
     q = runner.to_files(alerts.select(ALERT_COLUMNS), run.out("alerts"), run.checkpoint, trigger)
-    if trigger is None:
-        runner.run_until_done(q)
+    runner.settle(q, trigger)
     return run.read("alerts")
 
 
@@ -126,8 +123,7 @@ def consumer_stats(spark: SparkSession, root: str, base: str | None = None,
     and survive restarts through its checkpoint."""
     run = StreamRun(spark, "consumer_stats", base)
     q = _stats_query(spark, root, run, trigger, source)
-    if trigger is None:
-        runner.run_until_done(q)
+    runner.settle(q, trigger)
     return Msg.stats_with_rate(_latest_batch(run.read("stats")))
 
 
@@ -145,8 +141,7 @@ def subscribe_messages(spark: SparkSession, root: str, starting: str = "earliest
                         Msg.utf8_text(F.col("key")).alias("key"),
                         Msg.utf8_text(F.col("value")).alias("value"), "timestamp")
     q = runner.to_files(out, run.out("messages"), run.checkpoint, trigger)
-    if trigger is None:
-        runner.run_until_done(q)
+    runner.settle(q, trigger)
     return run.read("messages")
 
 
@@ -182,9 +177,8 @@ def stream_consumer(spark: SparkSession, root: str, base: str | None = None,
     records_q = runner.for_each_batch(_messages(spark, root, source), handle, run.checkpoint,
                                       trigger)
     stats_q = _stats_query(spark, root, run, trigger, source)
-    if trigger is None:
-        runner.run_until_done(records_q)
-        runner.run_until_done(stats_q)
+    runner.settle(records_q, trigger)
+    runner.settle(stats_q, trigger)
     return run.read("enriched").select(ENRICHED_COLUMNS)
 
 
@@ -221,8 +215,7 @@ def tick_store_stream(spark: SparkSession, root: str, base: str | None = None,
             ticks.unpersist()
 
     q = runner.for_each_batch(_messages(spark, root, source), handle, run.checkpoint, trigger)
-    if trigger is None:
-        runner.run_until_done(q)
+    runner.settle(q, trigger)
     if not store.table.exists():
         return spark.createDataFrame([], "symbol string, fetch_timestamp timestamp, "
                                          "data_source string, current_price_usd double, "
@@ -249,8 +242,7 @@ def hourly_rollup_stream(spark: SparkSession, root: str, base: str | None = None
     writer = (groups.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: rollup.append(df.withColumn("batch_id", F.lit(bid)))))
     q = runner.start(writer, run.checkpoint, trigger)
-    if trigger is None:
-        runner.run_until_done(q)
+    runner.settle(q, trigger)
     if not rollup.table.exists():
         return spark.createDataFrame([], "symbol string, hour timestamp, avg_price double, "
                                          "min_price double, max_price double, "

@@ -38,6 +38,15 @@ def run_until_done(query: StreamingQuery, timeout_s: int = 1800) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def settle(query: StreamingQuery, trigger: str | None) -> None:
+    """Wait until the input available now is processed: an available-now query
+    runs to its end; a continuous one keeps running after this returns."""
+    if trigger is None:
+        run_until_done(query)
+    else:
+        query.processAllAvailable()
+
+
 def for_each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                    checkpoint: str, trigger: str | None = None, name: str | None = None):
     writer = stream.writeStream.foreachBatch(handler)
