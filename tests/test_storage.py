@@ -138,3 +138,21 @@ def test_keyed_table_appends_and_compacts(spark):
     table.compact([t.date()])
     assert table.stored().count() == 2
     assert {r.k: (r.seq, r.v) for r in table.read().collect()} == view
+
+
+@pytest.mark.parametrize("by_day", [True, False])
+def test_expire_rows_keeps_the_cutoff_and_untimed_rows(spark, by_day):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tickflow.operators.retention import expire_rows
+    from tickflow.plans.storage import load_store
+    cutoff = dt.datetime(2024, 4, 10, 12)
+    times = [dt.datetime(2024, 4, 8, 1), dt.datetime(2024, 4, 10, 11, 59),
+             cutoff, dt.datetime(2024, 4, 10, 18), dt.datetime(2024, 4, 12), None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "n int, t timestamp")
+    path = new_run_dir(spark, "retention_probe")
+    table = load_store(spark, rows, path, "retention_probe_" + path.rsplit("-", 1)[-1], "t", "d")
+    report = expire_rows(table, "t", cutoff, partitioned_by_day=by_day)
+    assert (report.deleted_rows, report.kept_rows) == (2, 4)
+    left = sorted(r.n for r in table.table().collect())
+    assert left == [2, 3, 4, 5]

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tickflow.functions.timeparse import utc_instant
 from tickflow.sources.lake import LakeTable
@@ -30,16 +31,39 @@ class RetentionReport:
 
 
 def expire_rows(table: LakeTable, time_column: str, cutoff: dt.datetime,
-                label: str | None = None) -> RetentionReport:
+                label: str | None = None, partitioned_by_day: bool = False) -> RetentionReport:
     """Remove rows with ``time_column`` strictly before ``cutoff`` (a row exactly
-    at the cutoff, or without a time, is kept)."""
+    at the cutoff, or without a time, is kept).
+
+    ``partitioned_by_day``: the table's only partition column is the UTC date of
+    ``time_column``, which lets all days but the cutoff's be decided by count.
+    """
     part = table.partitions
     expired = F.col(time_column) < utc_instant(cutoff)
-    # One row per partition: a scan of the time column only.
-    stats = (table.table().groupBy(*part)
-             .agg(F.count_if(expired).alias("old"), F.count_if(~F.coalesce(expired, F.lit(False)))
-                  .alias("keep"))
-             .collect())
+    if partitioned_by_day and len(part) == 1 \
+            and isinstance(table.table().schema[part[0]].dataType, DateType):
+        # A date-partitioned store: days before the cutoff's day are wholly
+        # expired and later days wholly kept, so only the cutoff's day is read;
+        # the rest needs row counts alone.
+        day = F.col(part[0])
+        boundary = cutoff.date()
+        counts = table.table().where(~day.eqNullSafe(F.lit(boundary))).groupBy(*part).agg(
+            F.count(F.lit(1)).alias("n"))
+        # Rows without a time sit in the null day and are kept.
+        whole = counts.select(*part, F.when(day < F.lit(boundary), F.col("n")).otherwise(0)
+                              .alias("old"),
+                              F.when((day > F.lit(boundary)) | day.isNull(), F.col("n"))
+                              .otherwise(0).alias("keep"))
+        edge = table.table().where(day == F.lit(boundary)).groupBy(*part).agg(
+            F.count_if(expired).alias("old"),
+            F.count_if(~F.coalesce(expired, F.lit(False))).alias("keep"))
+        stats = whole.unionByName(edge).collect()
+    else:
+        # One row per partition: a scan of the time column only.
+        stats = (table.table().groupBy(*part)
+                 .agg(F.count_if(expired).alias("old"),
+                      F.count_if(~F.coalesce(expired, F.lit(False))).alias("keep"))
+                 .collect())
     drop = [tuple(r[c] for c in part) for r in stats if r.old and not r.keep]
     rewrite = [tuple(r[c] for c in part) for r in stats if r.old and r.keep]
     for values in rewrite:

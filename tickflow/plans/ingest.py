@@ -218,7 +218,7 @@ def ingest_run(spark: SparkSession, payloads: DataFrame, watched_ids: DataFrame,
                         .drop("run_id"), stores.run_log, run_id)
         cutoff = (as_of or params.as_of(spark)) - dt.timedelta(days=params.TICK_RETENTION_DAYS)
         if stores.store.exists():
-            expire_rows(stores.store.table, "fetch_timestamp", cutoff)
+            expire_rows(stores.store.table, "fetch_timestamp", cutoff, partitioned_by_day=True)
         return n_valid
     finally:
         watched.unpersist()

@@ -384,7 +384,7 @@ def apply_row_retention(spark: SparkSession, root: str, as_of: dt.datetime,
     reports = []
     for name, rows, column, cutoff in stores:
         table = load_store(spark, rows, f"{base}/{name}", f"{name}_{suffix}", column, "store_date")
-        reports.append(R.expire_rows(table, column, cutoff, label=name))
+        reports.append(R.expire_rows(table, column, cutoff, label=name, partitioned_by_day=True))
     return reports
 
 

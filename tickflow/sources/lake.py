@@ -185,11 +185,19 @@ class LakeTable:
         out = watched.hint("rebalance", *self.partitions) \
             .sortWithinPartitions(*self.partitions, *(sort_by or []))
         out.write.mode("append").partitionBy(*self.partitions).parquet(self.path)
-        written = sorted(tuple(r) for r in observed(seen, parts=[])["parts"])
-        self.register(written)
+        written = sorted((tuple(r) for r in observed(seen, parts=[])["parts"]), key=_null_first)
+        self.register([p for p in written if None not in p])
+        if any(None in p for p in written):
+            # Rows without a partition value are filed in Spark's default
+            # partition folder, which only discovery can name.
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         return written
 
 
+def _null_first(values: tuple) -> tuple:
+    return tuple((v is not None, v) for v in values)
+
+
 def _sql_value(v) -> str:
     if isinstance(v, str):
         return "'" + v.replace("'", "''") + "'"

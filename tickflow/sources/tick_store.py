@@ -6,9 +6,9 @@ write: earliest batch time, rows without one after, then the smaller price), and
 anti-joined null-safely against the stored keys. A key already stored counts as
 a successful duplicate and changes nothing, so replaying a batch adds no row.
 
-The store is an external table partitioned by ``fetch_date``; the anti-join
-includes that column, so Spark compares each incoming day only with the same
-stored day (dynamic partition pruning when the batch is small).
+The store is an external table partitioned by ``fetch_date``; only the stored
+days the batch touches are read (partition pruning), and the anti-join includes
+that column, so each incoming day is compared only with the same stored day.
 """
 
 from __future__ import annotations
@@ -77,7 +77,12 @@ class TickStore:
         winners = winners.withColumn(STORE_PARTITION, F.to_date("fetch_timestamp"))
         if not self.table.exists():
             self.table.declare(winners.schema)
-        stored = self.read().select(*STORE_KEY, STORE_PARTITION)
+        # Only the stored days the batch touches can hold its keys; naming them
+        # prunes the store scan to those partitions (a short column-pruned job).
+        days = [r[0] for r in valid.select(F.to_date("fetch_timestamp").alias("d"))
+                .distinct().collect()]
+        stored = self.read().where(F.col(STORE_PARTITION).isin(days)) \
+            .select(*STORE_KEY, STORE_PARTITION)
         cond = [winners[STORE_PARTITION] == stored[STORE_PARTITION]] + [
             winners[k].eqNullSafe(stored[k]) for k in STORE_KEY]
         new = winners.join(stored, cond, "left_anti")
