@@ -145,7 +145,7 @@ class LakeTable:
         (watched.hint("rebalance", *self.partitions)
          .sortWithinPartitions(*self.partitions, *(sort_by or []))
          .write.partitionBy(*self.partitions).parquet(version))
-        parts = sorted(tuple(r) for r in observed(seen, parts=[])["parts"])
+        parts = sorted((tuple(r) for r in observed(seen, parts=[])["parts"]), key=_null_first)
         return {p: version + "/" + "/".join(f"{c}={_path_value(v)}" for c, v in zip(self.partitions, p))
                 for p in parts}
 
