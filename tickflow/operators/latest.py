@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,11 +57,11 @@ BROADCAST_MAX_ROWS = 2_000_000
 def size_checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The table is computed once and kept (memory, then disk) for the join; the
-    row count is the size check, and above it the join shuffles instead.
+    The row count is the size check, and above it the join shuffles instead.
+    The table is not cached: it is a narrow aggregate, cheaper to compute again
+    for the join than to hold in long-running sessions.
     """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    return F.broadcast(small) if small.count() <= max_rows else small
 
 
 def newest_by_time(df: DataFrame, keys: list[str], time_column: str,
