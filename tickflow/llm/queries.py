@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import decontaminate, jaccard_join, line_quality, mixing, resharding
+from tickflow.llm import decontaminate, fingerprints, jaccard_join, line_quality, mixing, resharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +59,23 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     plan = mixing.mixing_plan(_table(spark, root, "documents").select("doc_id", "source", "text"))
     return plan.select("doc_id", "size", "source_size", "target",
                        (F.col("size") * F.col("copies")).alias("taken"), "copy_shards")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document, and how much it resembles an edited copy and its neighbour.
+
+    The edited copy's second half is the beginning of the next document.
+    """
+    docs = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("bytes", fingerprints.fingerprint("text"))
+    pairs = fingerprints.with_next(docs, ["text", "bytes"]).withColumn("n_chars", F.char_length("text").cast("long"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half),
+                      F.substring("next_text", F.lit(1), half))
+    pairs = pairs.select("doc_id", "n_chars", "bytes", "next_bytes", edited.alias("edited"))
+    pairs = pairs.withColumn("edited_bytes", fingerprints.fingerprint("edited"))
+    return pairs.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.packed("bytes").alias("fingerprint"), fingerprints.packed("edited_bytes").alias("edited_fingerprint"),
+        fingerprints.likeness("bytes", "edited_bytes").alias("near_edited"),
+        fingerprints.likeness("bytes", "next_bytes").alias("near_next"))
