@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import decontaminate, fingerprints, jaccard_join, line_quality, mixing, resharding
+from tickflow.llm import (
+    chat_repair,
+    decontaminate,
+    fingerprints,
+    jaccard_join,
+    line_quality,
+    mixing,
+    resharding,
+    sanitize,
+    substring_dedup,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -79,3 +89,27 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.packed("bytes").alias("fingerprint"), fingerprints.packed("edited_bytes").alias("edited_fingerprint"),
         fingerprints.likeness("bytes", "edited_bytes").alias("near_edited"),
         fingerprints.likeness("bytes", "next_bytes").alias("near_next"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document, and the terms that would give it away."""
+    found = sanitize.disclosures(_table(spark, root, "documents"))
+    names = F.array(*map(F.lit, sanitize.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(names, s.kind), s.start.cast("string"), s.end.cast("string"))), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+    return found.select(
+        "doc_id", *[number(k).alias(f"n_{name}") for k, name in enumerate(sanitize.KINDS[:4])],
+        F.sha2(listed("spans"), 256).alias("base_sha256"),
+        listed(F.array_sort(F.concat("spans", "revealing"))).alias("spans"))
+
+
+def repaired_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every turn of every conversation in its repaired role, rendered as training text."""
+    return chat_repair.repaired_chats(_table(spark, root, "conversations"))
+
+
+def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents have."""
+    kept = substring_dedup.without_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
