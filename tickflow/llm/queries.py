@@ -10,6 +10,7 @@ from tickflow.llm import (
     decontaminate,
     fingerprints,
     jaccard_join,
+    licenses,
     line_quality,
     mixing,
     resharding,
@@ -113,3 +114,10 @@ def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages that earlier documents have."""
     kept = substring_dedup.without_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in each document, with their families."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = licenses.licence_notices(docs, licenses.fit_licences(docs))
+    return found.select("doc_id", F.array_sort(F.array_distinct("licences.family")).alias("families"), "licences")
