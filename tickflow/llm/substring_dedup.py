@@ -49,19 +49,33 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Word positions to remove: ``doc_id``, ``text_hash`` and ``spans`` (arrays of start and end)."""
+    """Word positions to remove: ``doc_id``, ``text_hash`` and ``spans`` (arrays of start and end).
+
+    A span may reach beyond the text's end; texts of fewer than 13 words lose nothing.
+    """
     slim = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parts = part_count(docs.sparkSession)
     anchors = slim.mapInArrow(lambda b: _anchors(b, parts), "part int, anchor array<long>, doc_id array<long>")
+    # A copy of a whole earlier text goes as a whole and needs no search.
+    hashed = slim.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    earliest = hashed.groupBy("text_hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where(
+        "least < most").select("text_hash", "least")
+    copies = stored(hashed.join(earliest, "text_hash").where("doc_id > least").select("doc_id", "text_hash").distinct(),
+                    "copies")
     repeated = stored(anchors.repartition("part").mapInArrow(_in_several_documents, "_id long, anchor long")
-                      .groupBy("_id").agg(F.collect_set("anchor").alias("anchors")), "repeated-anchors")
-    stretches = slim.join(repeated, slim.doc_id == repeated._id).select(
-        "doc_id", "text", F.xxhash64("text").alias("text_hash"), "anchors").mapInArrow(
+                      .groupBy("_id").agg(F.collect_set("anchor").alias("anchors"))
+                      .join(copies.groupBy("doc_id").agg(F.collect_set("text_hash").alias("copies")),
+                            F.col("_id") == F.col("doc_id"), "left").drop("doc_id"), "repeated-anchors")
+    text_hash = F.xxhash64("text")
+    stretches = slim.join(repeated, slim.doc_id == repeated._id).where(
+        ~F.coalesce(F.array_contains("copies", text_hash), F.lit(False))).select(
+        "doc_id", "text", text_hash.alias("text_hash"), "anchors").mapInArrow(
         _stretches, "anchor long, doc_id long, text_hash long, start long, words array<int>")
     found = stretches.repartition("anchor").mapInArrow(
         _search, "doc_id long, text_hash long, start long, end long")
     return stored(found.groupBy("doc_id", "text_hash").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "repeated-passages")
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")).unionByName(copies.withColumn(
+            "spans", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("end"))))), "repeated-passages")
 
 
 def _window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,13 +163,20 @@ class FMIndex:
         return at
 
     def search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Range in suffix order of the places where ``text[start:start + length]`` occurs."""
-        low = np.zeros(len(starts), np.int64)
-        high = np.full(len(starts), len(self.order), np.int64)
-        for i in reversed(range(length)):
-            symbol = text[starts + i]
+        """Range in suffix order of the places where ``text[start:start + length]`` occurs.
+
+        ``text`` is the indexed one, so each sequence has one place at least. Where only that is left,
+        the search ends early, with some range of one place.
+        """
+        symbol = text[starts + length - 1]
+        low, high = self.below[symbol], self.below[symbol + 1]
+        active = np.arange(len(starts))
+        for i in reversed(range(length - 1)):
+            active = active[high[active] - low[active] > 1]
+            symbol = text[starts[active] + i]
             base = self.below[symbol] - self.origin[symbol]
-            low, high = base + self._descend(symbol, low), base + self._descend(symbol, high)
+            low[active] = base + self._descend(symbol, low[active])
+            high[active] = base + self._descend(symbol, high[active])
         return low, high
 
 
@@ -199,12 +220,15 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     owner = np.repeat(np.arange(len(used)), windows)
     starts = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows) + begin[owner]
     low, high = index.search(text, starts, WINDOW_WORDS)
+    several = np.flatnonzero(high - low > 1)  # all others occur nowhere else
+    low, high = low[several], high[several]
     holder = np.searchsorted(begin, index.order, "right") - 1
     edges, which = np.unique(low, return_inverse=True)
     bounds = np.stack([edges, np.zeros_like(edges)], axis=1)
     bounds[which, 1] = high
     smallest = np.minimum.reduceat(np.append(least[holder], np.iinfo(np.int64).max), bounds.ravel())[::2]
-    covered = smallest[which] < least[owner]
+    covered = np.zeros(len(starts), bool)
+    covered[several] = smallest[which] < least[owner[several]]
     # The documents with the smallest id lose the covered windows, all others the whole stretch.
     later = ids > least[content]
     first_of = np.concatenate([[0], np.cumsum(windows)])
@@ -229,7 +253,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, removed, kept = [], [], []
         for text, spans in zip(piece.column("text").to_pylist(), piece.column("_spans").to_pylist()):
             words, left, at = (text or "").encode().split(), [], 0
-            for span in spans or ():
+            for span in (spans or ()) if len(words) >= WINDOW_WORDS else ():
                 left += words[at:span["start"]]
                 at = max(at, span["end"])
             left += words[at:]
