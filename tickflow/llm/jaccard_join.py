@@ -14,8 +14,8 @@ every partner, shingle for shingle.
   fewest sets first. Signatures that nobody shares count too, so most documents drop
   out here, and passages that thousands of documents quote are hardly ever joined on.
 * Sets that share a signature are compared with its first set; only sets that this
-  leaves in different components are compared with each other. A group of thousands
-  of near copies thus costs one comparison each, and no link between groups is lost.
+  leaves in different components are compared with each other, in blocks inside a task.
+  A group of thousands of near copies thus makes no table of pairs, and no link is lost.
 
 Equal sets are one node from the start. Sets and signatures are known by 64-bit
 hashes; the comparison itself is exact on the shingles' hashes.
@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.llm.blocks import dealt, gathered, held_by_several, part_count
 from tickflow.llm.components import connected_components
 from tickflow.llm.storage import stored
 from tickflow.llm.words import mix, pieces, row_grams, words_of
@@ -40,7 +41,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 SMALLEST = 3  # smaller sets only link with equal ones
 COMPARED_TOGETHER = 4096  # sets compared with one set in the same task
-PARTS = 1024
+BLOCK_SETS = 2048  # sets of a block that are compared with each other at once,
+BLOCK_SHINGLES = 2_000_000  # and shingles in it
 
 
 def similarity_groups(docs: DataFrame) -> DataFrame:
@@ -62,10 +64,11 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "text_hash")).alias("row"))
     links = stored(_compared(docs, nearest, first), "links")
     roots = connected_components(links)
-    rest = stored(_pairs_left(shared, roots, first), "pairs-left")
+    rest = stored(_blocks_left(shared, roots), "blocks-left")
     if not rest.isEmpty():
-        links = links.unionByName(_compared(docs, nearest, rest))
-        roots = connected_components(links)
+        more = (_sets_at(docs, nearest, rest).repartition("with", "slot").sortWithinPartitions("with", "slot")
+                .mapInArrow(_compare_blocks, "a long, b long"))
+        roots = connected_components(links.unionByName(more))
     grouped = (nearest.join(roots, nearest.set_id == roots.node, "left")
                .select("set_id", F.coalesce("root", "set_id").alias("component"),
                        F.col("row.doc_id").alias("least")))
@@ -163,7 +166,7 @@ def _segment_signatures(sets: list[np.ndarray], ids: np.ndarray, band: np.ndarra
             (2 * spare[owner] + next_band).astype(np.int32))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Blocks of signatures, one row for each part of the signature space and piece of text."""
     seen: set[int] = set()  # copies met in the same task are indexed once
     for piece in pieces(batches, size=8 << 20):
@@ -185,47 +188,25 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(near):
             found.append(_segment_signatures([sets[i] for i in near], ids[near], band[near] + 1, 1))
         columns = [np.concatenate(c) for c in zip(*found)]
-        part = (columns[0] >> np.uint64(54)).astype(np.int16)
-        order = np.argsort(part, kind="stable")
-        sizes = np.bincount(part, minlength=PARTS)
-        full = np.flatnonzero(sizes)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes[full])]), pa.int32())
-        columns[0] = columns[0].view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(full, pa.int32())]
-            + [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns],
-            ["part", "signature", "set_id", "size", "spare"])
+        yield dealt(parts, ["signature", "set_id", "size", "spare"], *columns)
 
 
 def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Signatures that at least two sets have, with the number of these sets."""
-    blocks = [[b.column(i).flatten().to_numpy(zero_copy_only=False) for i in range(1, 5)]
-              for b in batches if b.num_rows]
-    if not blocks:
+    columns = gathered(batches)
+    if columns is None:
         return
-    signature, ids, size, spare = (np.concatenate(c) for c in zip(*blocks))
-    del blocks
-    order = np.argsort(signature)
-    ordered = signature[order]
-    same = ordered[1:] == ordered[:-1]
-    order = order[np.append(same, False) | np.insert(same, 0, False)] if len(ordered) > 1 else order[:0]
-    order = order[np.lexsort((ids[order], signature[order]))]
-    signature, ids = signature[order], ids[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (signature[1:] != signature[:-1]) | (ids[1:] != ids[:-1])
-    order, signature, ids = order[new], signature[new], ids[new]
-    _, which, sets = np.unique(signature, return_inverse=True, return_counts=True)
-    keep = sets[which] > 1 if len(order) else np.zeros(0, bool)
-    columns = [signature, ids, size[order], spare[order], sets[which] if len(order) else sets]
-    for at in range(0, int(keep.sum()), 100_000):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c[keep][at:at + 100_000]) for c in columns],
-            ["signature", "set_id", "size", "spare", "sets"])
+    at, sets = held_by_several(*columns[:2])
+    columns = [*(c[at] for c in columns), sets]
+    for i in range(0, len(at), 100_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c[i:i + 100_000]) for c in columns],
+                                         ["signature", "set_id", "size", "spare", "sets"])
 
 
 def _shared_signatures(docs: DataFrame) -> DataFrame:
+    parts = part_count(docs.sparkSession)
     blocks = docs.select("text").mapInArrow(
-        _signatures, "part int, signature array<long>, set_id array<long>, size array<int>, spare array<int>")
+        lambda batches: _signatures(batches, parts), "part int, signature array<long>, set_id array<long>, size array<int>, spare array<int>")
     return blocks.repartition("part").mapInArrow(
         _together, "signature long, set_id long, size int, spare int, sets long")
 
@@ -258,20 +239,29 @@ def _close(a, b):
     return 100 * F.least(a, b) >= SIMILARITY_PERCENT * F.greatest(a, b)
 
 
-def _pairs_left(shared: DataFrame, roots: DataFrame, done: DataFrame) -> DataFrame:
-    """Pairs with a common signature that are in different components and not yet compared."""
+def _blocks_left(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Where sets must meet that have a common signature and are in different components.
+
+    Sets that such signatures connect form a cluster. Its sets are dealt over blocks of bounded
+    size; each set visits every pair of blocks that has its own, and so meets all others once.
+    """
     placed = (shared.join(roots, shared.set_id == roots.node, "left")
               .select("signature", "set_id", "size", F.coalesce("root", "set_id").alias("root")))
-    mixed = (placed.groupBy("signature").agg(F.count("*").alias("n"), F.min("root").alias("low"),
-                                             F.max("root").alias("high"))
-             .where("n > 2 and low <> high").select("signature"))
-    placed = placed.join(mixed, "signature")
-    a, b = placed.alias("a"), placed.alias("b")
-    pairs = (a.join(b, (F.col("a.signature") == F.col("b.signature"))
-                    & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.root") != F.col("b.root"))
-                    & _close(F.col("a.size"), F.col("b.size")))
-             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
-    return pairs.join(done, ["a", "b"], "left_anti")
+    mixed = (placed.groupBy("signature").agg(F.count("*").alias("n"), F.min("set_id").alias("first"),
+                                             F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("n > 2 and low <> high").select("signature", "first"))
+    joined = placed.join(mixed, "signature").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
+    clusters = connected_components(joined).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
+    members = placed.select("set_id", "size", "root").distinct().join(clusters, "set_id")
+    blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    return (members.join(blocks, "cluster").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("set_id", F.struct(
+                F.col("cluster").alias("with"),
+                (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("slot"),
+                (F.col("own") > F.col("other")).alias("partner"), "root").alias("role")))
 
 
 def _compared(docs: DataFrame, nearest: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -284,24 +274,29 @@ def _compared(docs: DataFrame, nearest: DataFrame, pairs: DataFrame) -> DataFram
     dealt = pairs.join(slots, "a").select(
         F.col("b").alias("set_id"),
         F.struct(F.col("a").alias("with"), F.pmod(F.xxhash64("b"), F.col("slots")).cast("int").alias("slot"),
-                 F.lit(True).alias("partner")).alias("role"))
+                 F.lit(True).alias("partner"), F.lit(0).cast("long").alias("root")).alias("role"))
     owners = slots.select(
         F.col("a").alias("set_id"),
         F.explode(F.transform(F.sequence(F.lit(0), F.col("slots") - 1), lambda slot: F.struct(
-            F.col("a").alias("with"), slot.alias("slot"), F.lit(False).alias("partner")))).alias("role"))
-    roles = (dealt.unionByName(owners).groupBy("set_id").agg(F.collect_list("role").alias("roles"))
+            F.col("a").alias("with"), slot.alias("slot"), F.lit(False).alias("partner"),
+            F.lit(0).cast("long").alias("root")))).alias("role"))
+    return (_sets_at(docs, nearest, dealt.unionByName(owners)).repartition("with", "slot")
+            .sortWithinPartitions("with", "slot", "partner").mapInArrow(_compare, "a long, b long"))
+
+
+def _sets_at(docs: DataFrame, nearest: DataFrame, roles: DataFrame) -> DataFrame:
+    """The shingles of every set, once for each of its roles in a comparison."""
+    roles = (roles.groupBy("set_id").agg(F.collect_list("role").alias("roles"))
              .join(nearest, "set_id")
              .select("set_id", "roles", F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")))
     texts = docs.join(roles, (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    sets = texts.select("text", "set_id", "roles").mapInArrow(
-        _travelling, "with long, slot int, partner boolean, set_id long, shingles array<long>")
-    return (sets.repartition("with", "slot").sortWithinPartitions("with", "slot", "partner")
-            .mapInArrow(_compare, "a long, b long"))
+    return texts.select("text", "set_id", "roles").mapInArrow(
+        _travelling, "with long, slot int, partner boolean, root long, set_id long, shingles array<long>")
 
 
 def _travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("with", pa.int64()), ("slot", pa.int32()), ("partner", pa.bool_()),
-                        ("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+                        ("root", pa.int64()), ("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
     for piece in pieces(batches, size=1 << 20):
         roles = piece.column("roles").to_pylist()
         for one, shingles, own in zip(piece.column("set_id").to_pylist(), _sets(piece), roles):
@@ -310,7 +305,7 @@ def _travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 some = own[at:at + per_batch]
                 offsets = np.arange(len(some) + 1, dtype=np.int32) * len(shingles)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[k] for r in some], schema.field(k).type) for k in ("with", "slot", "partner")]
+                    [pa.array([r[k] for r in some], schema.field(k).type) for k in ("with", "slot", "partner", "root")]
                     + [pa.array([one] * len(some), pa.int64()),
                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(
                            np.tile(shingles.view(np.int64), len(some))))], schema=schema)
@@ -337,3 +332,41 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 a.append(one)
                 b.append(ids[i])
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between components among the sets that share ``with`` and ``slot``."""
+    place, members = None, []
+    for batch in batches:
+        lists = batch.column("shingles")
+        offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        rows = zip(*(batch.column(c).to_pylist() for c in ("with", "slot", "partner", "root", "set_id")))
+        for i, (*now, partner, root, one) in enumerate(rows):
+            if now != place:
+                if members:
+                    yield _links_within(members)
+                place, members = now, []
+            members.append((partner, root, one, values[offsets[i]:offsets[i + 1]].copy()))
+    if members:
+        yield _links_within(members)
+
+
+def _links_within(members: list[tuple[bool, int, int, np.ndarray]]) -> pa.RecordBatch:
+    """One link at most between each two components, from a list of the holders of each shingle."""
+    partner, root, ids = (np.array(c) for c in list(zip(*members))[:3])
+    sizes = np.array([len(m[3]) for m in members])
+    _, shingle, held = np.unique(np.concatenate([m[3] for m in members]), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(members)), sizes)[np.argsort(shingle, kind="stable")]
+    begin, at = np.cumsum(held) - held, np.concatenate([[0], np.cumsum(sizes)])
+    two_blocks = partner.any()
+    found: dict[tuple[int, int], tuple[int, int]] = {}
+    for i in np.flatnonzero(~partner):
+        own = shingle[at[i]:at[i + 1]]
+        own = own[held[own] > 1]
+        counts = held[own]
+        places = np.arange(counts.sum()) + np.repeat(begin[own] - (np.cumsum(counts) - counts), counts)
+        both = np.bincount(holders[places], minlength=len(members))
+        linked = (100 * both >= SIMILARITY_PERCENT * (sizes[i] + sizes - both)) & (root != root[i])
+        for j in np.flatnonzero(linked & partner if two_blocks else linked):
+            found.setdefault((root[i], root[j]), (int(ids[i]), int(ids[j])))
+    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found.values()], pa.int64()) for k in (0, 1)], ["a", "b"])
