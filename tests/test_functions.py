@@ -124,3 +124,16 @@ def test_json_truthiness_and_strict_numbers(spark, values):
         is_num = isinstance(v, (int, float)) and not isinstance(v, bool)
         assert (r.d is not None) == is_num and (not is_num or abs(r.d - v) < 1e-9)
         assert r.s == (v if isinstance(v, str) else None)
+
+
+def test_json_text_is_exactly_one_value(spark):
+    """The texts are deliberately malformed, but for the first three."""
+    from tickflow.functions import jsonvalue
+
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    texts = ['{"a":1}', ' [1, {"a": 2}] ', '{"a":1,"a":2}', '{"a":1} xyz', '{"a":1}{"a":2}', '{"a":1},{"a":2}',
+             '{"a":1}]', '{"a":1}],"b":[2', '{"a":', "", "xyz", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    parsed = rows.select("i", jsonvalue.parse(F.col("t")).alias("v"))
+    assert sorted(r.i for r in parsed.where("v is not null").collect()) == [0, 1, 2]
+    assert parsed.where("i = 2").select(jsonvalue.get_int(F.col("v"), "$.a")).first()[0] == 2

@@ -3,8 +3,10 @@ resume from their checkpoints without losing or repeating records."""
 
 import os
 import shutil
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickflow.session import new_run_dir
 from tickflow.streaming import jobs as J
@@ -84,3 +86,28 @@ def test_continuous_trigger_processes_what_is_available(spark, sf0001):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_same_rows_from_a_folder_by_path_and_by_uri(spark, sf0001, tmp_path):
+    folder = tmp_path / "topic_messages.parquet"
+    folder.mkdir()
+    shutil.copy(f"{sf0001}/topic_messages.parquet", folder / "part-0.parquet")
+    by_path = J.subscribe_messages(spark, str(tmp_path)).count()
+    assert by_path == J.subscribe_messages(spark, f"file://{tmp_path}").count() > 0
+
+
+def test_restart_from_latest_gets_what_landed_meanwhile(spark, sf0001, tmp_path):
+    folder = tmp_path / "topic_messages.parquet"
+    folder.mkdir()
+    shutil.copy(f"{sf0001}/topic_messages.parquet", folder / "part-0.parquet")
+    base = str(tmp_path / "job")
+    assert J.subscribe_messages(spark, str(tmp_path), starting="latest", base=base).count() == 0
+    time.sleep(1.1)
+    shutil.copyfile(f"{sf0001}/topic_messages.parquet", folder / "part-1.parquet")
+    assert J.subscribe_messages(spark, str(tmp_path), starting="latest", base=base).count() > 0
+
+
+def test_consumer_without_any_priced_record_gives_no_rows(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/topic_messages.parquet").withColumn("value", F.lit(b"{}")).write.parquet(
+        f"{tmp_path}/topic_messages.parquet")
+    assert J.stream_consumer(spark, str(tmp_path)).count() == 0

@@ -13,12 +13,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+_WRAPPER = "tickflow_value"
 _INTEGRAL_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def parse(text: Column) -> Column:
-    """Variant of JSON text; null when the text is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of JSON text; null when the text is null or not exactly one JSON value.
+
+    The parser stops after the first value, so the text is read as the only element of
+    an array inside an object: text after the value then breaks the array or adds to it.
+    Of a repeated key the last value counts (``spark.sql.variant.allowDuplicateKeys``).
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"' + _WRAPPER + '":['), text, F.lit("]}")))
+    alone = lambda v: (
+        (F.size(F.try_variant_get(v, "$", "map<string,variant>")) == 1)
+        & (F.array_size(F.try_variant_get(v, f"$.{_WRAPPER}", "array<variant>")) == 1))
+    return F.transform(F.array(wrapped), lambda v: F.when(
+        alone(v), F.try_variant_get(v, f"$.{_WRAPPER}[0]", "variant")))[0]
 
 
 def starts_object(text: Column) -> Column:

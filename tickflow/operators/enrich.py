@@ -16,7 +16,7 @@ from tickflow.functions.categories import (
     volume_cap_ratio,
 )
 from tickflow.functions.text import ALERT_THRESHOLD_PCT, UNKNOWN_SYMBOL, alert_message
-from tickflow.functions.timeparse import parse_iso_timestamp
+from tickflow.functions.timeparse import parse_iso_timestamp, utc_instant
 
 PRICE = "current_price_usd"
 PCT = "price_change_percentage_24h"
@@ -51,7 +51,7 @@ def enrich(df: DataFrame, price=PRICE, cap="market_cap_usd", volume="total_volum
 
 def enrich_ticks(ticks: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Enrich every priced tick; ``enrichment_timestamp`` records when."""
-    stamp = F.lit(at) if at is not None else F.current_timestamp()
+    stamp = utc_instant(at) if at is not None else F.current_timestamp()
     return enrich(ticks.where(has_price())).withColumn("enrichment_timestamp", stamp)
 
 
@@ -79,7 +79,7 @@ def stamp_lake_lineage(ticks: DataFrame) -> DataFrame:
 def stamp_realtime_lineage(ticks: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Lineage columns of the real-time store stage."""
     return ticks.withColumns({
-        "processed_timestamp": F.lit(at) if at is not None else F.current_timestamp(),
+        "processed_timestamp": utc_instant(at) if at is not None else F.current_timestamp(),
         "data_type": F.lit("realtime"),
         "pipeline_stage": F.lit("mongodb_storage"),
     })
@@ -88,7 +88,7 @@ def stamp_realtime_lineage(ticks: DataFrame, at: dt.datetime | None = None) -> D
 def stamp_publish_lineage(ticks: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Lineage columns added when a batch is published to the message topic."""
     return ticks.withColumns({
-        "pipeline_timestamp": F.lit(at) if at is not None else F.current_timestamp(),
+        "pipeline_timestamp": utc_instant(at) if at is not None else F.current_timestamp(),
         "pipeline_source": F.lit("airflow_dag"),
         "pipeline_version": F.lit("1.0"),
     })

@@ -7,8 +7,7 @@ candidates are broken with ``row_number() == 1`` over a window, which Catalyst
 runs as a ``WindowGroupLimit`` inside each input partition before the shuffle. A
 symbol holding a large share of all ticks is thus collapsed map-side and never
 lands whole on one task, and the full table is never sorted. The per-symbol
-maximum has one row per symbol; it is broadcast only after counting it against a
-row bound, and joined by shuffling both sides above that bound.
+maximum has one row per symbol; Spark picks the join from its measured size.
 
 Null filters are applied *after* the newest row is chosen: a symbol whose newest
 value is null drops out instead of falling back to an older tick.
@@ -49,27 +48,11 @@ def newest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-# Largest per-key table broadcast to the scan tasks (rows); bigger ones are joined
-# by shuffling both sides. One row holds a key and a timestamp.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def size_checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is the size check, and above it the join shuffles instead.
-    The table is not cached: it is a narrow aggregate, cheaper to compute again
-    for the join than to hold in long-running sessions.
-    """
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def newest_by_time(df: DataFrame, keys: list[str], time_column: str,
                    order: list[Column]) -> DataFrame:
     """One row per ``keys``: among the rows at the key's greatest ``time_column``,
     the first in ``order``. Rows without a time are never newest."""
     top = df.groupBy(*keys).agg(F.max(time_column).alias("_top_time"))
-    top = size_checked_broadcast(top)
     cond = [df[k] == top[k] for k in keys] + [df[time_column] == top["_top_time"]]
     candidates = df.join(top, cond, "left_semi")
     return newest_per_key(candidates, keys, order)

@@ -11,7 +11,6 @@ time, appends a run record and then applies retention to the store. The same
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -31,14 +30,14 @@ from tickflow.plans import params
 from tickflow.plans.job import job
 from tickflow.plans.payloads import NORMALIZE_MARKETS_FEED_SQL, EmptyWatchlistSelection
 from tickflow.session import new_run_dir
-from tickflow.sources import logs, tables
+from tickflow.sources import files, logs, tables
 from tickflow.sources.keyed import KeyedTable
 from tickflow.sources.lake import LakeTable, lake_rows
 from tickflow.sources.topics import FileTopic, symbol_key, to_messages
 from tickflow.sources.tick_store import STORE_KEY
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def decoded_values(topic_path: str, spark: SparkSession, schema: str) -> DataFrame:
@@ -168,12 +167,9 @@ def _write_run_part(df: DataFrame, path: str, run_id: int) -> None:
 
 
 def _already_done(spark: SparkSession, run_log: str, run_id: int) -> bool:
-    if not os.path.exists(run_log) and "://" not in run_log:
-        return False
-    try:
-        log = spark.read.parquet(run_log)
-    except Exception:
+    if not files.exists(spark, run_log):
         return False
+    log = spark.read.parquet(run_log)
     return not log.where((F.col("run_id") == run_id)
                          & (F.col("s3_upload_status") == "success")).isEmpty()
 

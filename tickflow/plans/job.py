@@ -14,5 +14,7 @@ def job(fn):
     def run(spark: SparkSession, root: str, *args, **kwargs):
         if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
             spark.conf.set("spark.sql.session.timeZone", "UTC")
+        # JSON objects may repeat a key; the last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         return fn(spark, root, *args, **kwargs)
     return run

@@ -21,8 +21,8 @@ from tickflow.session import observed
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# Partitions of the topics: messages with one key always go to one partition.
-TOPIC_PARTITIONS = 3
+# Partitions of a file-backed topic. A broker picks partitions itself.
+FILE_TOPIC_PARTITIONS = 3
 
 
 @dataclass
@@ -32,14 +32,12 @@ class PublishReport:
 
 
 def to_messages(rows: DataFrame, key: Column, topic: str) -> DataFrame:
-    """Rows as messages: text key, JSON object value, topic and a key-hash partition."""
+    """Rows as messages: text key, JSON object value and topic."""
     value = F.to_json(F.struct(*[F.col(c) for c in rows.columns]), JSON_OPTIONS)
     return rows.select(
         key.cast("string").alias("key"),
         value.alias("value"),
-        F.lit(topic).alias("topic"),
-        F.when(key.isNotNull(), F.pmod(F.hash(key), F.lit(TOPIC_PARTITIONS)))
-        .otherwise(F.lit(0)).cast("int").alias("partition"))
+        F.lit(topic).alias("topic"))
 
 
 def symbol_key(symbol: Column) -> Column:
@@ -55,7 +53,9 @@ class FileTopic:
 
     def publish(self, messages: DataFrame, at: dt.datetime | None = None) -> PublishReport:
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
+        # Messages with one key share a partition; those without are spread.
         stamped = messages.withColumns({
+            "partition": F.pmod(F.hash(F.coalesce("key", "value")), F.lit(FILE_TOPIC_PARTITIONS)).cast("int"),
             "key": F.encode("key", "UTF-8"),
             "value": F.encode("value", "UTF-8"),
             "timestamp": utc_instant(at) if at is not None else F.current_timestamp(),
@@ -75,6 +75,6 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, at: dt.datetime | None = None) -> PublishReport:
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         counted = messages.observe(obs, F.count(F.lit(1)).alias("n"))
-        (counted.select("key", "value", "topic", "partition").write.format("kafka")
+        (counted.select("key", "value", "topic").write.format("kafka")
          .option("kafka.bootstrap.servers", self.bootstrap).save())
         return PublishReport(sent=int(observed(obs, n=0)["n"]), failed=0)

@@ -19,6 +19,7 @@ from tickflow.operators import messages as Msg
 from tickflow.operators.latest import newest_per_key
 from tickflow.plans.job import job
 from tickflow.session import new_run_dir
+from tickflow.sources import files
 from tickflow.sources.keyed import KeyedTable
 from tickflow.streaming import runner
 from tickflow.streaming.sources import file_topics
@@ -45,6 +46,9 @@ class StreamRun:
         return f"{self.base}/{name}"
 
     def read(self, name: str) -> DataFrame:
+        columns = self.out(name) + runner.COLUMNS_SUFFIX
+        if files.exists(self.spark, columns):
+            return self.spark.read.schema(self.spark.read.parquet(columns).schema).parquet(self.out(name))
         return self.spark.read.parquet(self.out(name))
 
 
@@ -136,7 +140,7 @@ def subscribe_messages(spark: SparkSession, root: str, starting: str = "earliest
     (``kafka_topics`` with these topics, ``starting`` and 500 records per trigger)."""
     run = StreamRun(spark, "subscribe_messages", base)
     stream = source if source is not None else file_topics(
-        spark, root, [Msg.RAW_TOPIC, Msg.PROCESSED_TOPIC], starting=starting)
+        spark, root, [Msg.RAW_TOPIC, Msg.PROCESSED_TOPIC], starting=starting, started=run.out("first-start"))
     out = stream.select("topic", "partition", "offset",
                         Msg.utf8_text(F.col("key")).alias("key"),
                         Msg.utf8_text(F.col("value")).alias("value"), "timestamp")

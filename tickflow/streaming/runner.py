@@ -10,11 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 # Trigger of the scheduled ingest when it runs continuously.
 INGEST_INTERVAL = "5 minutes"
+COLUMNS_SUFFIX = "-columns"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch under ``<path>/batch_id=<id>``, replacing only that
-    folder, so a retried batch leaves exactly one copy."""
+    folder, so a retried batch leaves exactly one copy. The columns are kept beside it, so
+    that an output without any row can be read too."""
+    df.limit(0).withColumn("batch_id", F.lit(batch_id)).write.mode("ignore").parquet(f"{path}{COLUMNS_SUFFIX}")
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
@@ -27,9 +30,10 @@ def start(stream_writer, checkpoint: str, trigger: str | None = None) -> Streami
     return w.start()
 
 
-def run_until_done(query: StreamingQuery, timeout_s: int = 1800) -> None:
-    """Wait for an available-now query to finish and surface its failure."""
-    finished = query.awaitTermination(timeout_s)
+def run_until_done(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an available-now query to finish, however long its backlog takes, and
+    surface its failure. With ``timeout_s`` the query is stopped after that time."""
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() or True
     if not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish")

@@ -9,11 +9,12 @@ tables (payloads) are read as file streams of their Parquet files.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.functions.timeparse import utc_instant
+from tickflow.sources import files
 from tickflow.sources.tables import schema_of
 
 # Records per trigger asked of the consumer (the source's poll size).
@@ -21,11 +22,11 @@ MAX_RECORDS_PER_TRIGGER = 500
 
 
 def _file_stream(spark: SparkSession, root: str, name: str, max_files: int | None):
-    path = os.path.join(root, f"{name}.parquet")
+    path = f"{root.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema_of(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if files.is_folder(spark, path):
         return reader, path
     # A single landed file: stream the folder, restricted to that file name.
     return reader.option("pathGlobFilter", f"{name}.parquet"), root
@@ -45,22 +46,34 @@ def kafka_topics(spark: SparkSession, bootstrap: str, topics: list[str],
 
 def file_topics(spark: SparkSession, root: str, topics: list[str] | None = None,
                 starting: str = "earliest", name: str = "topic_messages",
-                max_files: int | None = None) -> DataFrame:
+                max_files: int | None = None, started: str | None = None) -> DataFrame:
     """Subscribe to topics of a file-backed topic log under ``root``.
 
     ``starting='latest'`` delivers only files that land after the subscription
-    starts, as a broker subscription from the latest offsets would.
+    starts, as a broker subscription from the latest offsets would. ``started`` is a
+    path that keeps the time of the first start, so that a restarted job also gets what
+    landed while it was stopped.
     """
     reader, path = _file_stream(spark, root, name, max_files)
     stream = reader.parquet(path)
     if starting == "latest":
-        since = dt.datetime.now(dt.timezone.utc)
-        stream = stream.where(F.col("_metadata.file_modification_time") > F.lit(since))
+        since = _first_start(spark, started)
+        stream = stream.where(F.col("_metadata.file_modification_time") > utc_instant(since))
     if topics:
         stream = stream.where(F.col("topic").isin(topics))
     return stream
 
 
+def _first_start(spark: SparkSession, path: str | None) -> dt.datetime:
+    """The time kept at ``path``, or now, which is then kept there."""
+    now = dt.datetime.now(dt.timezone.utc)
+    if path is None:
+        return now
+    if not files.exists(spark, path):
+        spark.createDataFrame([(now.isoformat(),)], "started string").coalesce(1).write.parquet(path)
+    return dt.datetime.fromisoformat(spark.read.parquet(path).first().started)
+
+
 def landed_table(spark: SparkSession, root: str, name: str,
                  max_files: int | None = None) -> DataFrame:
     """A landed table (e.g. ``raw_payloads``) read as a stream of its files."""
