@@ -156,3 +156,24 @@ def test_expire_rows_keeps_the_cutoff_and_untimed_rows(spark, by_day):
     assert (report.deleted_rows, report.kept_rows) == (2, 4)
     left = sorted(r.n for r in table.table().collect())
     assert left == [2, 3, 4, 5]
+
+
+def test_expired_rows_stay_away_after_late_appends(spark):
+    """Late rows for an expired day and for the cut-off day show up; expired rows don't return."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tickflow.operators.retention import expire_rows
+    from tickflow.session import new_run_dir
+    from tickflow.sources.keyed import KeyedTable
+
+    rows = lambda *texts: spark.createDataFrame([(t,) for t in texts], "at string").select(
+        F.col("at").cast("timestamp").alias("at"), F.col("at").alias("name"))
+    store = KeyedTable(spark, new_run_dir(spark, "late"), f"late_{new_run_dir(spark, 'x')[-12:]}", ["name"], "day",
+                       "at", prefer=lambda: [F.col("name")])
+    store.append(rows("2024-03-01 05:00:00", "2024-03-02 05:00:00", "2024-03-02 15:00:00", "2024-03-03 05:00:00"))
+    expire_rows(store.table, "at", dt.datetime(2024, 3, 2, 12), partitioned_by_day=True)
+    store.append(rows("2024-03-01 06:00:00", "2024-03-02 06:00:00"))
+    assert sorted(r.name for r in store.read().collect()) == [
+        "2024-03-01 06:00:00", "2024-03-02 06:00:00", "2024-03-02 15:00:00", "2024-03-03 05:00:00"]

@@ -58,10 +58,9 @@ class KeyedTable:
         dated = rows.withColumn(self.date_column, F.to_date(self.time_column))
         if not self.table.exists():
             self.table.declare(dated.schema)
-        columns = self.stored().columns
-        (dated.select(*columns).hint("rebalance", self.date_column)
-         .sortWithinPartitions(self.date_column, *self.key)
-         .write.insertInto(self.table.name))
+        days = [tuple(r) for r in dated.select(self.date_column).distinct().collect()]
+        if days:
+            self.table.insert(dated, days, sort_by=list(self.key))
 
     def compact(self, days: list) -> None:
         """Rewrite the given date partitions to one row per key."""

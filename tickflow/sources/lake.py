@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.functions.timeparse import parse_iso_timestamp
+from tickflow.sources import files
 from tickflow.session import observed
 
 LAKE_PARTITIONS = ["year", "month", "day", "hour"]
@@ -163,35 +164,41 @@ class LakeTable:
         absent, add new columns and register the written partitions.
 
         Returns the written partitions. Refuses an empty batch unless
-        ``allow_empty``, in which case nothing is written. The written partitions
-        are gathered while writing (an observation of the write), so the batch is
-        computed once.
+        ``allow_empty``, in which case nothing is written.
         """
-        if rows.isEmpty():
-            if not allow_empty:
-                raise EmptyBatchError(f"refusing to write an empty batch to {self.name}")
-            if not self.exists():
-                self.declare(rows.schema)
-            return []
+        written = sorted((tuple(r) for r in rows.select(*self.partitions).distinct().collect()), key=_null_first)
+        if not written and not allow_empty:
+            raise EmptyBatchError(f"refusing to write an empty batch to {self.name}")
         if not self.exists():
             self.declare(rows.schema)
         else:
             self.add_new_columns(rows.schema)
-        seen = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
-        watched = rows.observe(seen, F.collect_set(F.struct(*self.partitions)).alias("parts"))
+        if written:
+            self.insert(rows, written, sort_by)
+        return written
+
+    def insert(self, rows: DataFrame, partitions: list[tuple], sort_by: list[str] | None = None) -> None:
+        """Insert ``rows``, which are in ``partitions``, where the catalog has these partitions.
+
+        A partition that was dropped while its files stayed gets a new folder, so that its old
+        rows don't come back. Columns that ``rows`` lacks are null.
+        """
+        have = {tuple(r) for r in self.registered().collect()}
+        absent = [p for p in partitions if p not in have and None not in p]
+        if absent and files.exists(self.spark, self.path):
+            folder = lambda top, p: top + "/" + "/".join(
+                f"{c}={_path_value(v)}" for c, v in zip(self.partitions, p))
+            version = f"{self.path}/v-{uuid.uuid4().hex[:12]}"
+            self.attach({p: folder(version, p) for p in absent
+                         if files.exists(self.spark, folder(self.path, p))})
+        given = set(rows.columns)
+        columns = [F.col(f.name) if f.name in given else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in self.table().schema]
         # The writer needs rows ordered by partition; ordering by the partition
         # columns and then ``sort_by`` meets that with one sort and keeps each
         # file ordered for row-group skipping.
-        out = watched.hint("rebalance", *self.partitions) \
-            .sortWithinPartitions(*self.partitions, *(sort_by or []))
-        out.write.mode("append").partitionBy(*self.partitions).parquet(self.path)
-        written = sorted((tuple(r) for r in observed(seen, parts=[])["parts"]), key=_null_first)
-        self.register([p for p in written if None not in p])
-        if any(None in p for p in written):
-            # Rows without a partition value are filed in Spark's default
-            # partition folder, which only discovery can name.
-            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        return written
+        (rows.select(*columns).hint("rebalance", *self.partitions)
+         .sortWithinPartitions(*self.partitions, *(sort_by or [])).write.insertInto(self.name))
 
 
 def _null_first(values: tuple) -> tuple:

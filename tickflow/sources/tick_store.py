@@ -87,14 +87,9 @@ class TickStore:
             winners[k].eqNullSafe(stored[k]) for k in STORE_KEY]
         new = winners.join(stored, cond, "left_anti")
         written = Observation(f"inserted_{tag}")
-        new = new.observe(written, F.count(F.lit(1)).alias("n"),
-                          F.collect_set(F.col(STORE_PARTITION)).alias("days"))
-        (new.hint("rebalance", STORE_PARTITION)
-         .sortWithinPartitions(STORE_PARTITION, "symbol", "fetch_timestamp")
-         .write.mode("append").partitionBy(STORE_PARTITION).parquet(self.table.path))
-        result = observed(written, n=0, days=[])
-        inserted = int(result["n"])
-        self.table.register(sorted((d,) for d in result["days"]))
+        new = new.observe(written, F.count(F.lit(1)).alias("n"))
+        self.table.insert(new, [(d,) for d in days], sort_by=["symbol", "fetch_timestamp"])
+        inserted = int(observed(written, n=0)["n"])
         valid_n = int(counts["n"]) - int(counts["bad"])
         return UpsertReport(incoming=int(counts["n"]), rejected=int(counts["bad"]),
                             inserted=inserted, duplicates=valid_n - inserted)
