@@ -28,8 +28,11 @@ def test_stream_equals_batch_ingest(spark, sf001):
 def test_ingest_rerun_stores_same_rows(spark, sf0001):
     base = new_run_dir(spark, "ingest_rerun")
     first = sorted(map(repr, I.scheduled_ingest(spark, sf0001, base=base).collect()))
+    lake = I.IngestStores.under(spark, base).lake
+    filed = lake.table().count()
     second = sorted(map(repr, I.scheduled_ingest(spark, sf0001, base=base).collect()))
     assert first == second
+    assert lake.table().count() == filed > 0
 
 
 def test_feed_producer_publishes_every_feed_record(spark, sf001):

@@ -166,6 +166,16 @@ def _write_run_part(df: DataFrame, path: str, run_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
 
 
+def _absent(rows: DataFrame, table: LakeTable) -> DataFrame:
+    """Rows whose key their partition of ``table`` doesn't hold yet, so that a run repeated
+    after a failure, or run again, stores nothing twice."""
+    if not table.exists():
+        return rows
+    same = [*STORE_KEY, *table.partitions]
+    stored = table.table().select(*[F.col(c).alias(f"_{c}") for c in same])
+    return rows.join(stored, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same], "left_anti")
+
+
 def _already_done(spark: SparkSession, run_log: str, run_id: int) -> bool:
     if not files.exists(spark, run_log):
         return False
@@ -201,12 +211,13 @@ def ingest_run(spark: SparkSession, payloads: DataFrame, watched_ids: DataFrame,
         # The tick store keeps caps and volumes as whole dollars (bigint).
         valid = checked.where(F.col("valid")).drop("failed_rules", "valid").withColumns({
             c: F.round(c).try_cast("bigint") for c in ["market_cap_usd", "total_volume_usd"]})
-        stores.store.append(valid)
+        stores.store.append(_absent(valid.withColumn(stores.store.date_column, F.to_date("fetch_timestamp")),
+                                    stores.store.table).drop(stores.store.date_column))
         keys = valid.select(*STORE_KEY).distinct()
         days = sorted(r[0] for r in valid.select(F.to_date("fetch_timestamp")).distinct().collect())
         _write_run_part(stores.store.view_of(keys, days), stores.ledger, run_id)
         uploaded = stores.lake.append(
-            lake_rows(valid.withColumn("batch_timestamp", F.col("fetch_timestamp"))),
+            _absent(lake_rows(valid.withColumn("batch_timestamp", F.col("fetch_timestamp"))), stores.lake),
             sort_by=["symbol", "fetch_timestamp"], allow_empty=True)
         n_valid = valid.count()
         n_uploaded = n_valid if uploaded else 0
