@@ -109,3 +109,15 @@ def test_select_watchlist_fails_when_nothing_is_watched(spark, sf001):
 def test_quarantine_matches_sql_twin(spark, request, tables):
     root = request.getfixturevalue(tables)
     assert_same_rows(P.payload_quarantine(spark, root), P.PAYLOAD_QUARANTINE_SQL, root)
+
+
+def test_detail_responses_without_a_tick_are_set_aside(spark, sf001, monkeypatch):
+    kept = []
+    write = P.set_aside
+    monkeypatch.setattr(P, "set_aside", lambda *a: kept.append(write(*a)))
+    ticks = {r.payload_id for r in P.normalize_coin_detail(spark, sf001).collect()}
+    rejected = spark.read.parquet(kept[0])
+    assert rejected.where("reason IS NULL OR endpoint NOT LIKE 'coins/%'").isEmpty()
+    landed = spark.read.parquet(f"{sf001}/raw_payloads.parquet").where(
+        "endpoint LIKE 'coins/%' AND endpoint <> 'coins/markets'")
+    assert {r.payload_id for r in landed.collect()} == ticks | {r.payload_id for r in rejected.collect()}

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tickflow.plans import prices, summaries
 from tickflow.plans import storage as S
 from tickflow.session import new_run_dir
 from tickflow.sources import tables
@@ -19,9 +20,7 @@ CASES = [
     (S.export_json_batch, S.EXPORT_JSON_SQL),
     (S.lake_catalog_setup, S.LAKE_CATALOG_SETUP_SQL),
     (S.tick_store_upsert, S.TICK_STORE_UPSERT_SQL),
-    (S.apply_retention, S.APPLY_RETENTION_SQL),
     (S.expire_files, S.EXPIRE_FILES_SQL),
-    (S.retention_cleanup, S.RETENTION_CLEANUP_SQL),
 ]
 
 
@@ -74,9 +73,46 @@ def test_file_inventory_counts_sum_to_lake_rows(spark, sf0001):
 
 def test_catalog_views_answer(spark, sf0001):
     S.lake_catalog_setup(spark, sf0001)
-    for view in ["latest_prices", "daily_price_summary", "market_cap_distribution", "top_movers",
-                 "top_movers_for_day"]:
-        assert spark.table(view).count() > 0
+    for view, sql in [("latest_prices", prices.LATEST_PRICES_SQL),
+                      ("daily_price_summary", summaries.DAILY_PRICE_SUMMARY_SQL),
+                      ("market_cap_distribution", summaries.MARKET_CAP_DISTRIBUTION_SQL),
+                      ("top_movers", prices.TOP_MOVERS_SQL),
+                      ("top_movers_for_day", prices.TOP_MOVERS_FOR_DAY_SQL)]:
+        assert_same_rows(spark.table(view), sql, sf0001)
+
+
+def test_second_catalog_setup_adds_later_columns(spark):
+    path = new_run_dir(spark, "later_columns")
+    name = "later_columns_" + path[-12:]
+    row = "'aurm' AS symbol, 2024 AS year, 4 AS month, {day} AS day, 5 AS hour"
+    old = spark.sql("SELECT " + row.format(day=1))
+    new = spark.sql("SELECT 7 AS market_cap_rank, " + row.format(day=2))
+    for rows in (old, new):
+        rows.write.mode("append").partitionBy("year", "month", "day", "hour").parquet(path)
+        table = S.setup_catalog(spark, path, name, rows.schema)
+    assert {(r.day, r.market_cap_rank) for r in table.table().collect()} == {(1, None), (2, 7)}
+
+
+def test_cleanup_expires_rows_files_and_emptied_partitions(spark):
+    """An emptied raw hour leaves the same hour of the table's own folder registered."""
+    at = lambda day: dt.datetime(2024, day // 100, day % 100, 5)
+    path = new_run_dir(spark, "cleanup")
+    ticks = S.load_store(spark, spark.createDataFrame([(at(301),), (at(420),), (None,)], "fetch_timestamp timestamp"),
+                         f"{path}/ticks", "ticks_" + path[-12:], "fetch_timestamp", "store_date")
+    lake = LakeTable(spark, f"{path}/lake", "lake_" + path[-12:])
+    lake.declare(spark.sql("SELECT '' AS symbol, 1 AS year, 1 AS month, 1 AS day, 1 AS hour").schema)
+    lake.register([(2024, 3, 1, 5), (2024, 3, 2, 5), (2024, 3, 3, 5)])
+    hour = "{}/ticks/year=2024/month=3/day={}/hour=5/{}.parquet"
+    files = spark.createDataFrame([
+        (hour.format("processed", 1, "a"), at(301), 1),
+        (hour.format("raw", 2, "a"), at(302), 1), (hour.format("processed", 2, "a"), at(425), 1),
+        (hour.format("processed", 3, "a"), at(303), 1), (hour.format("processed", 3, "b"), at(425), 1),
+        ("exports/old.json", at(301), 1)], "key string, last_modified timestamp, size_bytes bigint")
+    report = S.retention_cleanup(spark, {"coin_ticks": ticks}, files, lake, "processed/ticks/",
+                                 as_of=dt.datetime(2024, 4, 30))
+    assert {tuple(r) for r in report.collect()} == {("coin_ticks", 1, 2), ("lake_files", 4, 2)}
+    assert {r.day for r in lake.registered().collect()} == {2, 3}
+    assert ticks.table().count() == 2
 
 
 def test_tick_store_replay_adds_nothing(spark, sf0001):

@@ -28,7 +28,7 @@ def test_hourly_rollup_rerun_gives_same_table(spark, sf0001):
     second = S.hourly_rollup(spark, sf0001).collect()
     key = lambda r: (r.symbol, r.hour)
     assert sorted(first, key=key) == sorted(second, key=key)
-    assert spark.table("hourly_rollup").count() == len(second)
+    assert spark.newSession().table(S.ROLLUP_TABLE).count() == len(second)
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])

@@ -31,13 +31,6 @@ def hourly_rollup(ticks: DataFrame) -> DataFrame:
                  F.max("fetch_timestamp").alias("last_updated")))
 
 
-def with_lake_partition(df: DataFrame, column: str = "batch_timestamp") -> DataFrame:
-    """Add the lake's ``year, month, day, hour`` (UTC) of ``column``."""
-    c = F.col(column)
-    return df.withColumns({"year": F.year(c), "month": F.month(c), "day": F.dayofmonth(c),
-                           "hour": F.hour(c)})
-
-
 def daily_price_summary(lake: DataFrame) -> DataFrame:
     """Per symbol and lake day (``year, month, day`` partition columns): mean, min
     and max price, mean volume and row count."""

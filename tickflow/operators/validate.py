@@ -57,14 +57,6 @@ def validate_market(snapshots: DataFrame) -> DataFrame:
     return with_rules(snapshots, market_rules())
 
 
-def tick_is_valid() -> Column:
-    """True when a tick passes every store rule."""
-    cond = F.lit(True)
-    for _, failed in tick_rules():
-        cond = cond & ~F.coalesce(failed, F.lit(False))
-    return cond
-
-
 def market_is_valid() -> Column:
     cond = F.lit(True)
     for _, failed in market_rules():

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import normalize as N
-from tickflow.operators.enrich import stamp_publish_lineage
+from tickflow.operators.enrich import stamp_publish_lineage, stamp_realtime_lineage
 from tickflow.operators.latest import newest_per_key
 from tickflow.operators.messages import METRICS_TOPIC, RAW_TOPIC
 from tickflow.operators.retention import expire_rows
@@ -211,7 +211,8 @@ def ingest_run(spark: SparkSession, payloads: DataFrame, watched_ids: DataFrame,
         # The tick store keeps caps and volumes as whole dollars (bigint).
         valid = checked.where(F.col("valid")).drop("failed_rules", "valid").withColumns({
             c: F.round(c).try_cast("bigint") for c in ["market_cap_usd", "total_volume_usd"]})
-        stores.store.append(_absent(valid.withColumn(stores.store.date_column, F.to_date("fetch_timestamp")),
+        stored = stamp_realtime_lineage(valid, started)
+        stores.store.append(_absent(stored.withColumn(stores.store.date_column, F.to_date("fetch_timestamp")),
                                     stores.store.table).drop(stores.store.date_column))
         keys = valid.select(*STORE_KEY).distinct()
         days = sorted(r[0] for r in valid.select(F.to_date("fetch_timestamp")).distinct().collect())

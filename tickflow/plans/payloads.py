@@ -8,11 +8,13 @@ strings, missing or null nested objects give nulls but keep the row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.operators import normalize as N
 from tickflow.operators.watchlist import on_watchlist, watchlist_ids
 from tickflow.plans import params
 from tickflow.plans.job import job
+from tickflow.plans.quality import set_aside
 from tickflow.sources import tables
 
 
@@ -68,8 +70,12 @@ MARKETS_CONDITION = "endpoint = 'coins/markets'"
 
 @job
 def normalize_coin_detail(spark: SparkSession, root: str) -> DataFrame:
-    """Coin-detail responses flattened into one typed tick each."""
-    return N.normalize_coin_detail(tables.raw_payloads(spark, root))
+    """Coin-detail responses flattened into one typed tick each; responses that give
+    none are written, with the reason, to the run's rejected folder."""
+    payloads = tables.raw_payloads(spark, root)
+    detail = payloads.where(N.endpoint_kind(F.col("endpoint")) == "detail")
+    set_aside(spark, N.payload_quarantine(detail), "normalize_coin_detail")
+    return N.normalize_coin_detail(payloads)
 
 
 _MD = "$.market_data"

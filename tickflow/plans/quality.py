@@ -1,7 +1,6 @@
 """Per-tick jobs: price gate, enrichment, alerts, lineage, time parsing, store
-rules. They are narrow (no shuffle); jobs with a rejected output write the whole
-marked result once, split into accepted and rejected folders, and read it back,
-so the data is computed a single time."""
+rules. They are narrow (no shuffle); jobs with a rejected output write only the
+rejected rows and return the marked rows as a plan over the input."""
 
 from __future__ import annotations
 
@@ -20,12 +19,12 @@ ENRICHED_COLUMNS = ["symbol", "fetch_timestamp", "data_source", "current_price_u
                     "volatility_24h"]
 
 
-def split_write(marked: DataFrame, flag: str, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``marked`` once into ``<run>/<flag>=true|false`` folders and read it
-    back; the ``false`` folder is the rejected output."""
-    target = new_run_dir(spark, name)
-    marked.write.partitionBy(flag).parquet(target)
-    return spark.read.schema(marked.schema).parquet(target)
+def set_aside(spark: SparkSession, rejected: DataFrame, job_name: str) -> str:
+    """Write rejected rows, with the reasons they carry, to the rejected folder of a
+    new run of ``job_name`` and return its path."""
+    target = f"{new_run_dir(spark, job_name)}/rejected"
+    rejected.write.parquet(target)
+    return target
 
 
 @job
@@ -60,12 +59,11 @@ FROM coin_ticks WHERE current_price_usd IS NOT NULL AND current_price_usd <> 0
 @job
 def require_price(spark: SparkSession, root: str) -> DataFrame:
     """Split ticks into priced (accepted) and rejected for a missing or zero price;
-    rejected rows land in the ``accepted=false`` folder of the run."""
+    rejected rows are also written to the run's rejected folder."""
     marked = E.require_price(tables.ticks(spark, root)).select(
         "symbol", "fetch_timestamp", "data_source", "current_price_usd", "accepted", "reason")
-    back = split_write(marked, "accepted", spark, "require_price")
-    return back.select("symbol", "fetch_timestamp", "data_source", "current_price_usd",
-                       "accepted", "reason")
+    set_aside(spark, marked.where(~F.col("accepted")), "require_price")
+    return marked
 
 
 REQUIRE_PRICE_SQL = """
@@ -144,12 +142,11 @@ FROM coin_ticks
 @job
 def validate_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Every tick checked against the tick-store rules; rejected ticks with their
-    failed rules land in the ``valid=false`` (quarantine) folder of the run."""
+    failed rules are also written to the run's rejected folder."""
     marked = V.validate_ticks(tables.ticks(spark, root)).select(
         "symbol", "fetch_timestamp", "data_source", "current_price_usd", "failed_rules", "valid")
-    back = split_write(marked, "valid", spark, "validate_ticks")
-    return back.select("symbol", "fetch_timestamp", "data_source", "current_price_usd",
-                       "failed_rules", "valid")
+    set_aside(spark, marked.where(~F.col("valid")), "validate_ticks")
+    return marked
 
 
 VALIDATE_TICKS_SQL = """
@@ -173,11 +170,11 @@ FROM checked
 @job
 def validate_market(spark: SparkSession, root: str) -> DataFrame:
     """Every market snapshot checked against the market-store rules; rejected
-    snapshots land in the ``valid=false`` (quarantine) folder of the run."""
+    snapshots are also written to the run's rejected folder."""
     marked = V.validate_market(tables.market_snapshots(spark, root)).select(
         "snapshot_id", "failed_rules", "valid")
-    back = split_write(marked, "valid", spark, "validate_market")
-    return back.select("snapshot_id", "failed_rules", "valid")
+    set_aside(spark, marked.where(~F.col("valid")), "validate_market")
+    return marked
 
 
 VALIDATE_MARKET_SQL = """

@@ -8,20 +8,18 @@ the scheduled ingest uses, and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.timeparse import parse_iso_timestamp, utc_instant
-from tickflow.operators import aggregates as A
-from tickflow.operators import latest as L
-from tickflow.operators import movers as M
 from tickflow.operators import normalize as N
 from tickflow.operators import retention as R
 from tickflow.operators import storage_stats as S
 from tickflow.operators.validate import market_is_valid, validate_market
-from tickflow.plans import params
+from tickflow.plans import params, prices, summaries
 from tickflow.plans.job import job
 from tickflow.plans.payloads import (
     NORMALIZE_COIN_DETAIL_SQL,
@@ -40,6 +38,8 @@ from tickflow.sources.lake import (
 )
 from tickflow.sources.tick_store import TickStore
 
+log = logging.getLogger(__name__)
+
 LAKE_COLUMNS = ["symbol", "fetch_timestamp", "data_source", "current_price_usd",
                 "batch_timestamp", "last_updated_ts", "data_type", "pipeline_stage",
                 "partition_date", "partition_hour", "year", "month", "day", "hour"]
@@ -186,39 +186,39 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count")))
 
 
-def register_views(spark: SparkSession, lake: DataFrame, day: dt.date) -> list[str]:
-    """Expose the analytics views over a lake table as temporary views."""
-    day_rows = lake.where((F.col("year") == day.year) & (F.col("month") == day.month)
-                          & (F.col("day") == day.day))
-    latest = L.latest_ticks(lake)
-    latest_day = L.latest_ticks(day_rows)
-    views = {
-        "latest_prices": L.latest_prices(lake),
-        "daily_price_summary": A.daily_price_summary(lake),
-        "market_cap_distribution": A.market_cap_distribution(latest_day),
-        "top_movers": M.top_movers(latest, 20),
-        "top_movers_for_day": M.movers_by_abs_change(latest_day),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
+# The analytics views and the jobs whose answers they give.
+VIEWS = {
+    "latest_prices": prices.latest_prices,
+    "daily_price_summary": summaries.daily_price_summary,
+    "market_cap_distribution": summaries.market_cap_distribution,
+    "top_movers": prices.top_movers,
+    "top_movers_for_day": prices.top_movers_for_day,
+}
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the analytics jobs over the stored ticks as temporary views."""
+    for name, view in VIEWS.items():
+        view(spark, root).createOrReplaceTempView(name)
+    return list(VIEWS)
 
 
 def setup_catalog(spark: SparkSession, path: str, name: str, schema) -> LakeTable:
-    """Declare the lake database and external table if absent and register the
-    partitions found in the lake folder (idempotent)."""
+    """Declare the lake database and external table if absent, add columns of
+    ``schema`` that it lacks and register the partitions found in the lake folder
+    (idempotent)."""
     table = LakeTable(spark, path, name)
     table.declare(schema)
+    table.add_new_columns(schema)
     spark.sql(f"ALTER TABLE {table.name} RECOVER PARTITIONS")
     return table
 
 
 @job
-def lake_catalog_setup(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+def lake_catalog_setup(spark: SparkSession, root: str) -> DataFrame:
     """Write the lake files, then set up the catalog twice (the second run adds
     nothing) and expose the analytics views; returns the registered partitions
     with their row counts."""
-    day = day or params.report_day(spark)
     path = new_run_dir(spark, "lake")
     rows = lake_rows(tables.ticks(spark, root))
     rows.hint("rebalance", *LAKE_PARTITIONS) \
@@ -227,7 +227,7 @@ def lake_catalog_setup(spark: SparkSession, root: str, day: dt.date | None = Non
     name = _table_name(path, "crypto_ticks")
     setup_catalog(spark, path, name, rows.schema)
     table = setup_catalog(spark, path, name, rows.schema)
-    register_views(spark, table.table(), day)
+    register_views(spark, root)
     counts = table.table().groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("row_count"))
     return table.registered().join(counts, LAKE_PARTITIONS, "left").select(
         *LAKE_PARTITIONS, F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
@@ -365,97 +365,57 @@ def load_store(spark: SparkSession, rows: DataFrame, path: str, name: str, time_
     return table
 
 
-def _retention_cutoffs(as_of: dt.datetime, retention_days: int):
-    return (as_of - dt.timedelta(days=retention_days),
-            as_of - dt.timedelta(days=params.RUN_RETENTION_DAYS))
+# The time column by which rows of each store expire.
+STORE_TIMES = {"coin_ticks": "fetch_timestamp", "market_snapshots": "fetch_timestamp",
+               "ingest_runs": "pipeline_run_timestamp"}
 
 
-def apply_row_retention(spark: SparkSession, root: str, as_of: dt.datetime,
-                        retention_days: int) -> list[R.RetentionReport]:
-    """Load the tick store, market store and run log and expire their old rows."""
-    base = new_run_dir(spark, "retention")
-    suffix = _table_name(base, "r")
-    tick_cutoff, run_cutoff = _retention_cutoffs(as_of, retention_days)
-    stores = [
-        ("coin_ticks", tables.ticks(spark, root), "fetch_timestamp", tick_cutoff),
-        ("market_snapshots", tables.market_snapshots(spark, root), "fetch_timestamp", tick_cutoff),
-        ("ingest_runs", tables.ingest_runs(spark, root), "pipeline_run_timestamp", run_cutoff),
-    ]
-    reports = []
-    for name, rows, column, cutoff in stores:
-        table = load_store(spark, rows, f"{base}/{name}", f"{name}_{suffix}", column, "store_date")
-        reports.append(R.expire_rows(table, column, cutoff, label=name, partitioned_by_day=True))
-    return reports
+def expire_stores(stores: dict[str, LakeTable], as_of: dt.datetime,
+                  retention_days: int) -> list[R.RetentionReport]:
+    """Expire old rows of the day-partitioned stores, named as in ``STORE_TIMES``."""
+    days = {name: params.RUN_RETENTION_DAYS if name == "ingest_runs" else retention_days
+            for name in stores}
+    return [R.expire_rows(table, STORE_TIMES[name], as_of - dt.timedelta(days=days[name]),
+                          label=name, partitioned_by_day=True)
+            for name, table in stores.items()]
 
 
-@job
-def apply_retention(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                    retention_days: int | None = None) -> DataFrame:
+def apply_retention(spark: SparkSession, stores: dict[str, LakeTable],
+                    as_of: dt.datetime | None = None, retention_days: int | None = None) -> DataFrame:
     """Delete ticks and market snapshots older than the retention period and run
-    records older than ninety days; report deleted and kept rows per table."""
-    as_of = as_of or params.as_of(spark)
-    reports = apply_row_retention(spark, root, as_of, retention_days or params.TICK_RETENTION_DAYS)
+    records older than ninety days; report deleted and kept rows per store."""
+    reports = expire_stores(stores, as_of or params.as_of(spark),
+                            retention_days or params.TICK_RETENTION_DAYS)
     rows = [(r.table_name, r.deleted_rows, r.kept_rows) for r in reports]
     rows.append(("total", sum(r[1] for r in rows), sum(r[2] for r in rows)))
     return spark.createDataFrame(rows, "table_name string, deleted_rows bigint, kept_rows bigint")
 
 
-APPLY_RETENTION_SQL = """
-WITH c AS (
-  SELECT 'coin_ticks' AS table_name,
-         count(*) FILTER (WHERE fetch_timestamp < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00'
-                                                  - INTERVAL 30 DAY) AS deleted_rows,
-         count(*) FILTER (WHERE NOT (fetch_timestamp < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00'
-                                                       - INTERVAL 30 DAY)
-                          OR fetch_timestamp IS NULL) AS kept_rows
-  FROM coin_ticks
-  UNION ALL
-  SELECT 'market_snapshots',
-         count(*) FILTER (WHERE fetch_timestamp < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00'
-                                                  - INTERVAL 30 DAY),
-         count(*) FILTER (WHERE NOT (fetch_timestamp < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00'
-                                                       - INTERVAL 30 DAY)
-                          OR fetch_timestamp IS NULL)
-  FROM market_snapshots
-  UNION ALL
-  SELECT 'ingest_runs',
-         count(*) FILTER (WHERE pipeline_run_timestamp
-                                < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00' - INTERVAL 90 DAY),
-         count(*) FILTER (WHERE NOT (pipeline_run_timestamp
-                                < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00' - INTERVAL 90 DAY)
-                          OR pipeline_run_timestamp IS NULL)
-  FROM ingest_runs)
-SELECT table_name, deleted_rows, kept_rows FROM c
-UNION ALL
-SELECT 'total', sum(deleted_rows), sum(kept_rows) FROM c
-"""
-
-
 @job
-def expire_files(spark: SparkSession, root: str, cutoff: dt.datetime | None = None,
-                 delete: bool = False, lake: LakeTable | None = None) -> DataFrame:
+def expire_files(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Lake objects last modified before the cutoff, with their hour partition and
-    whether the whole partition expired.
+    whether the whole partition expired. Reports only; ``delete_expired`` acts on it."""
+    cutoff = cutoff or params.as_of(spark) - dt.timedelta(days=params.FILE_RETENTION_DAYS)
+    return R.expired_files(tables.lake_files(spark, root), cutoff)
+
+
+def delete_expired(spark: SparkSession, expired: DataFrame, lake: LakeTable, lake_key: str) -> int:
+    """Hand expired objects over for deletion and return their number.
 
-    By default this only reports. With ``delete=True`` the expired keys are
-    written to a deletion manifest for the bucket's lifecycle tooling and the
-    emptied partitions are dropped from ``lake``'s catalog table.
+    Their keys are written to a deletion manifest for the bucket's lifecycle tooling.
+    Partitions of ``lake`` without any object left are dropped from the catalog;
+    ``lake_key`` is the key of the table's folder, so that an emptied hour of another
+    folder leaves the table's own hour alone.
     """
-    cutoff = cutoff or params.as_of(spark) - dt.timedelta(days=params.FILE_RETENTION_DAYS)
-    expired = R.expired_files(tables.lake_files(spark, root), cutoff)
-    if not delete:
-        return expired
     manifest = new_run_dir(spark, "expired_files")
     expired.write.parquet(manifest)
-    result = spark.read.parquet(manifest)
-    if lake is not None:
-        emptied = result.where("partition_emptied").select("partition").distinct().collect()
-        specs = []
-        for row in emptied:
-            kv = dict(seg.split("=", 1) for seg in row.partition.split("/") if "=" in seg)
-            specs.append(tuple(int(kv[c]) for c in LAKE_PARTITIONS))
-        lake.drop(specs)
-    return result
+    listed = spark.read.schema(expired.schema).parquet(manifest)
+    hour = F.regexp_extract_all("partition", F.lit("(?:year|month|day|hour)=([0-9]+)"))
+    folder = F.regexp_replace("partition", "/?year=[^/]*/month=[^/]*/day=[^/]*/hour=[^/]*$", "")
+    emptied = (listed.where(F.col("partition_emptied") & (folder == lake_key.strip("/")))
+               .select(hour.alias("spec")).distinct().where(F.size("spec") == len(LAKE_PARTITIONS)))
+    lake.drop([tuple(int(v) for v in r.spec) for r in emptied.collect()])
+    return listed.count()
 
 
 EXPIRE_FILES_SQL = """
@@ -475,47 +435,17 @@ WHERE l.expired
 """
 
 
-@job
-def retention_cleanup(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+def retention_cleanup(spark: SparkSession, stores: dict[str, LakeTable], files: DataFrame,
+                      lake: LakeTable, lake_key: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Scheduled cleanup after a run: expire old ticks, market snapshots and run
-    records, and list the lake files past their retention for deletion."""
+    records of ``stores``, and the objects of the listing ``files`` past their
+    retention with the partitions of ``lake`` that they empty. Reports per store and
+    for the files what went and what stayed, and logs the total."""
     as_of = as_of or params.as_of(spark)
-    reports = apply_row_retention(spark, root, as_of, params.TICK_RETENTION_DAYS)
-    cutoff = as_of - dt.timedelta(days=params.FILE_RETENTION_DAYS)
-    files = expire_files(spark, root, cutoff=cutoff, delete=True)
-    listed = tables.lake_files(spark, root).agg(F.count(F.lit(1)).alias("n")).collect()[0].n
-    gone = files.count()
+    reports = expire_stores(stores, as_of, params.TICK_RETENTION_DAYS)
+    expired = R.expired_files(files, as_of - dt.timedelta(days=params.FILE_RETENTION_DAYS))
+    gone = delete_expired(spark, expired, lake, lake_key)
     rows = [(r.table_name, r.deleted_rows, r.kept_rows) for r in reports]
-    rows.append(("lake_files", gone, listed - gone))
+    rows.append(("lake_files", gone, files.count() - gone))
+    log.info("retention deleted %d rows and files", sum(r[1] for r in rows))
     return spark.createDataFrame(rows, "table_name string, deleted bigint, kept bigint")
-
-
-RETENTION_CLEANUP_SQL = """
-SELECT 'coin_ticks' AS table_name,
-       count(*) FILTER (WHERE fetch_timestamp < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00'
-                                                - INTERVAL 30 DAY) AS deleted,
-       count(*) FILTER (WHERE NOT (fetch_timestamp < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00'
-                                                     - INTERVAL 30 DAY)) AS kept
-FROM coin_ticks
-UNION ALL
-SELECT 'market_snapshots',
-       count(*) FILTER (WHERE fetch_timestamp < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00'
-                                                - INTERVAL 30 DAY),
-       count(*) FILTER (WHERE NOT (fetch_timestamp < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00'
-                                                     - INTERVAL 30 DAY))
-FROM market_snapshots
-UNION ALL
-SELECT 'ingest_runs',
-       count(*) FILTER (WHERE pipeline_run_timestamp
-                              < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00' - INTERVAL 90 DAY),
-       count(*) FILTER (WHERE NOT (pipeline_run_timestamp
-                              < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00' - INTERVAL 90 DAY))
-FROM ingest_runs
-UNION ALL
-SELECT 'lake_files',
-       count(*) FILTER (WHERE last_modified < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00'
-                                              - INTERVAL 30 DAY),
-       count(*) FILTER (WHERE NOT (last_modified < TIMESTAMPTZ '2024-04-30 23:59:59.999999+00'
-                                                   - INTERVAL 30 DAY))
-FROM lake_files
-"""

@@ -19,6 +19,9 @@ from tickflow.plans.job import job
 from tickflow.plans.prices import DAY_ROWS_CTE, NEWEST_TICK_CTE
 from tickflow.session import new_run_dir
 from tickflow.sources import tables
+from tickflow.sources.lake import LAKE_DATABASE, point_table, with_hour_partition
+
+ROLLUP_TABLE = f"{LAKE_DATABASE}.hourly_rollup"
 
 
 def hourly_rollup_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -30,16 +33,16 @@ def hourly_rollup_plan(spark: SparkSession, root: str) -> DataFrame:
 def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the hourly rollup per symbol and fetch hour.
 
-    Every run writes a complete new version of the table and then points the
-    ``hourly_rollup`` view at it, so the table is replaced as a whole and readers
-    never see a half-written state. Older versions stay for the retention job.
+    Every run writes a complete new version and then points the catalog table
+    ``market_lake.hourly_rollup`` at it, so the table is replaced as a whole, every
+    session of the catalog reads it and none sees a half-written state. Folders of
+    older versions stay for the storage lifecycle rules to expire.
     """
     rollup = hourly_rollup_plan(spark, root)
     target = new_run_dir(spark, "hourly_rollup")
     rollup.write.mode("errorifexists").parquet(target)
-    table = spark.read.parquet(target)
-    table.createOrReplaceTempView("hourly_rollup")
-    return table.select("symbol", "hour", "avg_price", "max_price", "min_price", "avg_volume",
+    point_table(spark, ROLLUP_TABLE, target, rollup.schema)
+    return spark.read.schema(rollup.schema).parquet(target).select("symbol", "hour", "avg_price", "max_price", "min_price", "avg_volume",
                         "data_points", "last_updated")
 
 
@@ -58,7 +61,7 @@ def daily_price_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and lake day (UTC date of arrival): mean, min and max price,
     mean volume and rows."""
     lake = tables.ticks(spark, root).where(F.col("batch_timestamp").isNotNull())
-    return A.daily_price_summary(A.with_lake_partition(lake)).select(
+    return A.daily_price_summary(with_hour_partition(lake, "batch_timestamp")).select(
         "symbol", "year", "month", "day", "avg_price", "min_price", "max_price", "avg_volume",
         "data_points")
 

@@ -45,14 +45,6 @@ def build_session(master: str | None = None, app_name: str = "tickflow",
     return builder.getOrCreate()
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable part of ``RECOMMENDED_CONF`` to a live session
-    (the state store choice only affects queries started afterwards)."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -217,16 +217,15 @@ def _path_value(v) -> str:
     return v.isoformat() if isinstance(v, dt.date) else str(v)
 
 
-def run_suffix() -> str:
-    return uuid.uuid4().hex[:10]
-
-
-def write_lake(spark: SparkSession, ticks: DataFrame, path: str, name: str = "crypto_ticks",
-               batch_column: str = "batch_timestamp") -> LakeTable:
-    """Append landed ticks to the lake at ``path`` (declared as ``name``)."""
-    table = LakeTable(spark, path, name)
-    table.append(lake_rows(ticks, batch_column), sort_by=["symbol", "fetch_timestamp"])
-    return table
+def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Point the unpartitioned catalog table ``database.name`` at the Parquet folder
+    ``path``, declaring it if absent; readers change from the old rows to the new at once."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
 
 
 def read_lake(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
