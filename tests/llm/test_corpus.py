@@ -182,6 +182,17 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[101] == "note 1 about nothing today" and clean[900] is None and clean[901] == ""
 
 
+def test_revealing_terms_anywhere(spark):
+    """A term far from the value, also where the value is missing. All names and addresses are invented."""
+    rows = [(i, f"Zörblax ärgert note {i} about this and that and more of it jo.doe@example.org today") for i in range(5)]
+    rows += [(10 + i, f"über Zörblax wrote {i} Zörblax") for i in range(3)]
+    rows += [(100 + i, f"ärgert note {i} über this and that and more of it wrote about today") for i in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in sanitize.sanitized(docs).collect()}
+    assert clean[0] == "[term] ärgert note 0 about this and that and more of it [email] today"
+    assert clean[11] == "über [term] wrote 1 [term]" and clean[101] == rows[9][1]
+
+
 def test_chat_repair(spark):
     """Chat turns are made up."""
     turns = spark.createDataFrame(

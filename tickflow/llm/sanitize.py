@@ -1,9 +1,9 @@
 """Personal data in texts, and terms that give it away.
 
-Addresses, card and phone numbers are found by their form. A term near such a value may
-reveal it too: a nickname, an employer. Counts over the whole corpus tell how strongly.
-If most documents with a term also hold the value near it, knowing the term is nearly
-knowing the value, and the term is marked for removal as well.
+Addresses, card and phone numbers are found by their form. Another term may reveal such a
+value too: a nickname, an employer. Counts over the whole corpus tell how strongly. If most
+documents with a term also hold the value, wherever in the text, knowing the term is nearly
+knowing the value, and the term is marked for removal in all documents.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.storage import stored
-from tickflow.llm.words import pieces, words_of
+from tickflow.llm.words import pieces, text_bytes, words_of
 
 KINDS = ("email", "ip", "card", "phone", "term")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -25,14 +25,13 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TERM = re.compile(r"[^\x20\x09-\x0D]+")
 
-NEAR_WORDS = 3
 # A term reveals a value when so many different texts hold both, when at least this share of all
 # documents with the term do, and when the term tells at least so many bits about the value.
 LEAST_TEXTS = 3
 LEAST_SHARE = 0.5
 LEAST_BITS = 6.0
+SIEVE_BITS = 24  # of a term's hash, to pass over most other words
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -69,57 +68,129 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _near_terms(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, int, int]]:
-    """Value, term and the term's place, for the terms before and after each value."""
-    for start, _, end in spans:
-        value = text[start:end]
-        left = [m for m in TERM.finditer(text, max(0, start - 40 * NEAR_WORDS), start)][-NEAR_WORDS:]
-        right = []
-        for m in TERM.finditer(text, end):
-            right.append(m)
-            if len(right) == NEAR_WORDS:
-                break
-        for m in (*left, *right):
-            if not any(m.start() < b and a < m.end() for a, _, b in spans):
-                yield value, m.group(), m.start(), m.end()
+def _terms(texts: pa.Array, spans: list[list[tuple[int, int, int]]]) -> tuple[np.ndarray, ...]:
+    """Row, hash, start and end (in code points) of each word that touches none of its row's spans."""
+    words, (offsets, data) = words_of(texts), text_bytes(texts)
+    points = np.zeros(len(data) + 1, np.int64)
+    np.cumsum((data & 0xC0) != 0x80, out=points[1:])
+    base = points[offsets]
+    row = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    start, end = points[words.starts], points[words.ends]
+    taken = np.array([(at + a, at + b) for at, own in zip(base.tolist(), spans) for a, _, b in own], np.int64).reshape(-1, 2)
+    reach = np.append(0, np.maximum.accumulate(taken[:, 1]))  # where the spans up to each one end
+    free = reach[np.searchsorted(taken[:, 0], end)] <= start
+    return row[free], words.hashes[free], (start - base[row])[free], (end - base[row])[free]
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    near = pa.list_(pa.struct([("value", pa.string()), ("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
+    """Spans of each text; if it has any, also its different values and terms."""
+    span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
     for piece in pieces(batches):
-        spans, terms = [], []
-        for text in piece.column("text").to_pylist():
-            own = personal_spans(text or "")
-            spans.append([{"start": a, "kind": k, "end": b} for a, k, b in own])
-            found = list(_near_terms(text, own)) if own else []
-            hashes = words_of(pa.array([t for _, t, _, _ in found], pa.string())).hashes.view(np.int64).tolist()
-            terms.append([{"value": v, "term": h, "start": a, "end": b} for (v, _, a, b), h in zip(found, hashes)])
+        texts = piece.column("text").to_pylist()
+        spans = [personal_spans(text or "") for text in texts]
+        holders = [i for i, own in enumerate(spans) if own]
+        row, terms, _, _ = _terms(piece.column("text").take(pa.array(holders, pa.int64())), [spans[i] for i in holders])
+        first = np.searchsorted(row, np.arange(len(holders) + 1))
+        own_terms: list[np.ndarray] = [np.zeros(0, np.int64)] * len(texts)
+        for n, i in enumerate(holders):
+            own_terms[i] = np.unique(terms[first[n]:first[n + 1]]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [piece.column("doc_id"), piece.column("text_hash"),
-             pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))),
-             pa.array(terms, near)], ["doc_id", "text_hash", "spans", "terms"])
+             pa.array([[{"start": a, "kind": k, "end": b} for a, k, b in own] for own in spans], pa.list_(span)),
+             pa.array([sorted({text[a:b] for a, _, b in own}) for text, own in zip(texts, spans)], pa.list_(pa.string())),
+             pa.array(own_terms, pa.list_(pa.int64()))], ["doc_id", "text_hash", "spans", "values", "terms"])
 
 
-def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of documents with each word, added up within a piece of text."""
-    for piece in pieces(batches, size=8 << 20):
-        words = words_of(piece.column("text"))
-        row = np.repeat(np.arange(piece.num_rows, dtype=np.uint64), np.diff(words.first))
-        order = np.argsort(words.hashes, kind="stable")  # rows stay ascending within a word
-        word, row = words.hashes[order], row[order]
-        new = np.ones(len(word), bool)
-        new[1:] = (word[1:] != word[:-1]) | (row[1:] != row[:-1])
-        terms, counts = np.unique(word[new], return_counts=True)
-        for at in range(0, len(terms), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(terms[at:at + 100_000].view(np.int64)),
-                                              pa.array(counts[at:at + 100_000])], ["term", "documents"])
+def _sieve(terms: DataFrame) -> np.ndarray:
+    """Bits that tell by a term's first ``SIEVE_BITS`` bits whether ``terms`` may have it.
+
+    Its size is fixed. It only spares rows before a join with ``terms``, which decides.
+    """
+    place = F.shiftrightunsigned("term", 64 - SIEVE_BITS)
+    rows = terms.groupBy(F.shiftright(place, 6).alias("slot")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(term, {64 - SIEVE_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    sieve = np.zeros(1 << SIEVE_BITS - 6, np.uint64)
+    sieve[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return sieve
+
+
+def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes >> np.uint64(64 - SIEVE_BITS)
+    return (sieve[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _term_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term`` and ``documents``: in how many of ``docs`` each of ``terms`` stands."""
+    sieve = _sieve(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            words = words_of(piece.column("text"))
+            row = np.repeat(np.arange(piece.num_rows), np.diff(words.first))
+            kept = _passes(sieve, words.hashes)
+            word, row = words.hashes[kept], row[kept]
+            order = np.argsort(word, kind="stable")  # rows stay ascending within a word
+            word, row = word[order], row[order]
+            new = np.ones(len(word), bool)
+            new[1:] = (word[1:] != word[:-1]) | (row[1:] != row[:-1])
+            found, counts = np.unique(word[new], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["term", "documents"])
+    return (docs.select("text").mapInArrow(count, "term long, documents long").join(terms, "term", "left_semi")
+            .groupBy("term").agg(F.sum("documents").alias("documents")))
+
+
+def _occurrences(slim: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``start`` and ``end`` of every place in ``slim`` where one of ``terms`` stands."""
+    sieve = _sieve(terms)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            words = words_of(piece.column("text"))
+            hits = np.flatnonzero(_passes(sieve, words.hashes))
+            piece = piece.take(pa.array(np.unique(np.searchsorted(words.first, hits, "right") - 1)))
+            row, term, start, end = _terms(piece.column("text"), [personal_spans(t) for t in piece.column("text").to_pylist()])
+            kept = _passes(sieve, term)
+            row = pa.array(row[kept])
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id").take(row), piece.column("text_hash").take(row), pa.array(term[kept].view(np.int64)),
+                 pa.array(start[kept]), pa.array(end[kept])], ["doc_id", "text_hash", "term", "start", "end"])
+    kind = slim.schema["doc_id"].dataType.simpleString()
+    return slim.mapInArrow(find, f"doc_id {kind}, text_hash long, term long, start long, end long").join(
+        terms, "term", "left_semi").drop("term")
+
+
+def _revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Hashes of the terms that give some value away."""
+    total = found.count()
+    texts = stored(found.where(F.size("values") > 0).groupBy("text_hash").agg(
+        F.any_value("values").alias("values"), F.any_value("terms").alias("terms"), F.count("*").alias("rows")), "value-texts")
+    held = texts.select("text_hash", "rows", F.explode("values").alias("value"))
+    # No term can reach the limits for the other values: it shares at most all their texts, and tells
+    # at most log2(total / holders) bits. Values of the same texts have the same counts and form one group.
+    values = held.groupBy("value").agg(F.count("*").alias("texts"), F.sum("rows").alias("holders"), F.bit_xor("text_hash").alias("group"))
+    values = values.where((F.col("texts") >= LEAST_TEXTS) & (F.log2(total / F.col("holders")) >= LEAST_BITS))
+    groups = held.join(values.select("value", "group", "holders"), "value").select("text_hash", "group", "holders").distinct()
+    pairs = (texts.select("text_hash", "rows", "terms").join(groups, "text_hash")
+             .select("group", "holders", "rows", F.explode("terms").alias("term"))
+             .groupBy("group", "holders", "term").agg(F.count("*").alias("texts"), F.sum("rows").alias("both")))
+    pairs = stored(pairs.where(F.col("texts") >= LEAST_TEXTS), "shared-terms")
+
+    def reveals(documents: str):
+        share = F.col("both") / F.col(documents)
+        return (share >= LEAST_SHARE) & (F.log2(share * total / F.col("holders")) >= LEAST_BITS)
+    # Documents with any value already show that common words reveal none; the others are counted everywhere.
+    least = (texts.select("rows", F.explode("terms").alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
+             .groupBy("term").agg(F.sum("rows").alias("least")))
+    pairs = stored(pairs.join(least, "term").where(reveals("least")), "value-terms")
+    return stored(pairs.join(_term_documents(docs, pairs.select("term").distinct()), "term")
+                  .where(reveals("documents")).select("term").distinct(), "revealing-terms")
 
 
 def disclosures(docs: DataFrame) -> DataFrame:
     """All spans to remove from ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``text_hash``, ``spans`` (found by form) and ``revealing`` (terms that give a
-    value away), both arrays of start, kind and end in code points, ordered by start and kind.
+    Returns ``doc_id``, ``text_hash``, ``spans`` (found by form) and ``revealing`` (every place of a term
+    that gives a value away), both arrays of start, kind and end in code points, ordered by start and kind.
     Null and empty texts have no spans; repeated rows stay and count as documents, but as one
     text; an empty table gives an empty result. Other columns are not read.
     """
@@ -127,21 +198,8 @@ def disclosures(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = stored(slim.mapInArrow(
         _find, f"doc_id {kind}, text_hash long, spans array<struct<start:long,kind:int,end:long>>, "
-               "terms array<struct<value:string,term:long,start:long,end:long>>"), "personal-data")
-    near = found.select("doc_id", "text_hash", F.explode("terms").alias("t")).select("doc_id", "text_hash", "t.*")
-    total = found.count()
-    pairs = near.groupBy("value", "term").agg(
-        F.countDistinct("text_hash").alias("texts"), F.countDistinct("doc_id").alias("both"))
-    pairs = stored(pairs.where(F.col("texts") >= LEAST_TEXTS), "value-terms")
-    holders = near.groupBy("value").agg(F.countDistinct("doc_id").alias("holders"))
-    known = (docs.select("text").mapInArrow(_term_documents, "term long, documents long")
-             .join(pairs.select("term").distinct(), "term", "left_semi")
-             .groupBy("term").agg(F.sum("documents").alias("documents")))
-    share = F.col("both") / F.col("documents")
-    revealing = (pairs.join(known, "term").join(holders, "value")
-                 .where((share >= LEAST_SHARE) & (F.log2(share * total / F.col("holders")) >= LEAST_BITS))
-                 .select("value", "term"))
-    marked = (near.join(revealing, ["value", "term"]).groupBy("doc_id", "text_hash").agg(
+               "values array<string>, terms array<long>"), "personal-data")
+    marked = (_occurrences(slim, _revealing_terms(docs, found)).groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end"))).alias("revealing"))
         .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
     return (found.join(marked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
