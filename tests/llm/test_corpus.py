@@ -137,6 +137,15 @@ def test_equal_shards(docs):
     assert resharding.reshard(_empty(docs), 4).count() == 0
 
 
+def test_fewer_shards(docs):
+    """Nothing stays in a shard that no longer exists."""
+    old = docs.withColumn("at", F.pmod("doc_id", F.lit(3)).cast("int"))
+    rows = resharding.reshard(old, 2, "at").withColumn("bytes", resharding.text_bytes_and_end()).collect()
+    sizes = [sum(r.bytes for r in rows if r.shard == s) for s in (0, 1)]
+    assert len(rows) == docs.count() and {r.shard for r in rows} == {0, 1}
+    assert max(sizes) - min(sizes) < 0.1 * sum(sizes)
+
+
 def test_cheapest_flow():
     assert resharding.cheapest_flow([10, 2, 6], [6, 6, 6]) == {(0, 1): 4}
     assert resharding.cheapest_flow([9, 9], [6, 6, 6]) == {(0, 2): 3, (1, 2): 3}

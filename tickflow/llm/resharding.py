@@ -49,14 +49,30 @@ def cheapest_flow(sizes: Sequence[int], capacities: Sequence[int]) -> dict[tuple
     return flow
 
 
-def _moves(blocks: dict[int, list[tuple[int, str]]], flow: dict[tuple[int, int], int]) -> dict[str, int]:
-    """Blocks that make up the flow, the largest that fit first."""
+def _moves(blocks: dict[int, list[tuple[int, str]]], flow: dict[tuple[int, int], int],
+           capacities: Sequence[int]) -> dict[str, int]:
+    """Blocks that make up the flow, the largest that fit first.
+
+    What is then left in a shard without capacity goes where most room is.
+    """
     moves: dict[str, int] = {}
     for (source, target), wanted in sorted(flow.items(), key=lambda x: (-x[1], x[0])):
         for size, block in sorted(blocks.get(source, []), reverse=True):
             if block not in moves and size <= wanted:
                 moves[block] = target
                 wanted -= size
+    room = {shard: capacity for shard, capacity in enumerate(capacities) if capacity}
+    left = []
+    for source, own in blocks.items():
+        for size, block in own:
+            target = moves.get(block, source)
+            if target in room:
+                room[target] -= size
+            else:
+                left.append((size, block))
+    for size, block in sorted(left, reverse=True):
+        moves[block] = max(room, key=room.get)
+        room[moves[block]] -= size
     return moves
 
 
@@ -91,7 +107,7 @@ def reshard(docs: DataFrame, shards: int, old_shard: str | None = None,
         blocks.setdefault(r["_old"], []).append((r["size"], r["_block"]))
     count = max([shards, *(s + 1 for s in blocks)])
     old = [sum(size for size, _ in blocks.get(s, [])) for s in range(count)]
-    moves = _moves(blocks, cheapest_flow(old, capacities))
+    moves = _moves(blocks, cheapest_flow(old, capacities), capacities)
     target = docs.sparkSession.createDataFrame(list(moves.items()), "_block string, _target int")
     return (rows.join(F.broadcast(target), "_block", "left").drop("old_shard", "shard")
             .withColumns({"old_shard": F.col("_old"), "shard": F.coalesce("_target", "_old")})
