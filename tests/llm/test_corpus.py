@@ -223,4 +223,9 @@ def test_licences(spark, docs):
     assert [{x.family for x in r.licences} for r in found] == [{list(licenses.NOTICES)[r.doc_id]} for r in found]
     assert licenses.licence_notices(docs, model).where("size(licences) > 0").isEmpty()
     assert model.found(pa.array([None, ""], pa.string())) == [[], []]
+    # Two notices within one long line, and a long line that only sounds like some.
+    more = "The old man walked along the river and looked at the boats while his dog ran ahead of him. " * 8
+    both = model.found(pa.array([f"{more}Released under the MIT License. Licensed under CC BY-NC 4.0. {more}"]))[0]
+    assert [(x["family"], x["start"], x["end"]) for x in both] == [("MIT", 152, 157), ("CC-BY-NC", 157, 164)]
+    assert model.found(pa.array([f"{more}This work is new and was released under the terms of the treaty. {more}"])) == [[]]
 

@@ -1,12 +1,14 @@
 """Licence notices in texts, found by a trained paragraph classifier.
 
-Every line is scored by a logistic regression over sparse word one- and two-grams, for each
-licence family, for licences of no known family, and for other text. It is trained here:
+Overlapping windows of about a notice's length are cut from every line, so a notice is found
+next to other text and other notices. Each is scored by a logistic regression over sparse word one-
+and two-grams, for each licence family, for licences of no known family, and for other text. It is trained here:
 on the families' notices below with words dropped, swapped and surrounded by other text,
 on notices made of their mixed pieces, and on a bounded sample of the corpus itself. A
 temperature fitted on examples kept apart calibrates the chances. A family is only
-reported when the line also shares enough of that family's own notice, and an unknown licence
-when it has wording in common with some notice.
+reported when the window also shares enough of that family's own notice, and an unknown licence
+when it has wording in common with some notice. Of windows that overlap, the one closest to a
+notice counts.
 """
 
 from __future__ import annotations
@@ -42,6 +44,10 @@ OTHER_NOTICES = ["Distributed under a proprietary license.", "See the license fi
                  "This work is licensed under the terms of its owner.", "All use is subject to a license agreement."]
 
 LEAST_RUNS = 2  # two-word runs that a notice of no known family shares with any notice
+# Part of a line, or a line longer than any notice, needs one of these words or so many runs of one
+# notice: "released under the" alone is common.
+LICENCE_WORDS = "license licence licensed licenced apache bsd cc commons gnu gpl mit mozilla mpl"
+SURE_RUNS = 6
 
 FEATURES = 1 << 14
 SAMPLE_TEXTS = 400  # documents whose lines are examples of other text,
@@ -49,6 +55,7 @@ SAMPLE_LINES = 2000  # and how many of these lines
 LEAST_CHANCE = 0.5
 LEAST_SHARED = 0.5  # of the two-word runs of a family's notice
 FIT_STEPS = 120
+WINDOWS_AT_ONCE = 20_000
 
 
 class _Lines:
@@ -76,31 +83,80 @@ class _Lines:
         return total / np.sqrt(np.diff(self.first))[:, None]
 
 
+    def window_scores(self, weights: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The same for stretches of words within lines."""
+        size = end - start
+        first = np.cumsum(size) - size
+        word = np.arange(size.sum()) - np.repeat(first - start, size)
+        double = self.double[word]
+        double[first + size - 1] = self.single[end - 1]
+        shift = np.uint64(50)
+        if not len(start):
+            return np.zeros((0, weights.shape[1]))
+        total = np.add.reduceat(weights[self.single[word] >> shift] + weights[double >> shift], first, axis=0)
+        return total / np.sqrt(size)[:, None]
+
+
 class LicenceModel:
     def __init__(self, weights: np.ndarray, temperature: float):
         self.weights, self.temperature = weights, temperature
         self.notices = {name: [np.unique(grams(words_of(pa.array([t]), NOT_ALPHANUMERIC, lower=True).hashes, 2))
                                for t in texts] for name, texts in (*NOTICES.items(), (UNKNOWN, OTHER_NOTICES))}
         self.runs = np.unique(np.concatenate([n for own in self.notices.values() for n in own]))
-
-    def chances(self, lines: _Lines) -> np.ndarray:
-        return _softmax(lines.scores(self.weights) / self.temperature)
+        self.marks = words_of(pa.array([LICENCE_WORDS])).hashes
+        self.lengths = sorted({len(n) + 1 for own in self.notices.values() for n in own})
+
+    def _windows(self, lines: _Lines) -> tuple[np.ndarray, np.ndarray]:
+        """First and last words (exclusive) of all stretches that may be a notice.
+
+        They begin with two words that some notice has in a row and are as long as one of the notices,
+        or are a whole line. Those with fewer than ``LEAST_RUNS`` such pairs can't be reported and are left out.
+        """
+        known = np.isin(lines.double, self.runs)
+        known[lines.first[1:] - 1] = False  # a line's last word begins no pair
+        before = np.append(0, np.cumsum(known))
+        at = np.flatnonzero(known)
+        line_end = lines.first[np.searchsorted(lines.first, at, "right")]
+        start = np.concatenate([lines.first[:-1], *[at] * len(self.lengths)])
+        end = np.concatenate([lines.first[1:], *(np.minimum(at + n, line_end) for n in self.lengths)])
+        start, end = np.unique(np.stack([start, end]), axis=1)
+        kept = before[np.maximum(end - 1, start)] - before[start] >= LEAST_RUNS
+        return start[kept], end[kept]
 
     def found(self, column: pa.Array) -> list[list[dict]]:
-        """Licence lines of each text: family, chance, and place in words."""
+        """Licence notices of each text: family, chance, and place in words."""
         lines = _Lines(column)
         out: list[list[dict]] = [[] for _ in range(len(column))]
-        chances = self.chances(lines)
-        best = chances.argmax(axis=1) if len(chances) else np.zeros(0, int)
-        for i in np.flatnonzero((best < len(CLASSES) - 1) & (chances.max(axis=1, initial=0) >= LEAST_CHANCE)):
-            a, b = int(lines.first[i]), int(lines.first[i + 1])
-            name, own = CLASSES[best[i]], np.unique(lines.double[a:b - 1])
-            if name != UNKNOWN and max(np.isin(n, own).mean() for n in self.notices[name]) < LEAST_SHARED:
-                name = UNKNOWN
-            if name == UNKNOWN and np.isin(self.runs, own).sum() < LEAST_RUNS:
-                continue
-            at = a - int(lines.words.first[lines.row[i]])
-            out[lines.row[i]].append({"family": name, "chance": float(chances[i, best[i]]), "start": at, "end": at + b - a})
+        start, end = self._windows(lines)
+        notices = []
+        for at in range(0, len(start), WINDOWS_AT_ONCE):
+            some = slice(at, at + WINDOWS_AT_ONCE)
+            chances = _softmax(lines.window_scores(self.weights, start[some], end[some]) / self.temperature)
+            best = chances.argmax(axis=1)
+            for i in np.flatnonzero((best < len(CLASSES) - 1) & (chances.max(axis=1) >= LEAST_CHANCE)):
+                a, b = int(start[at + i]), int(end[at + i])
+                name, own = CLASSES[best[i]], np.unique(lines.double[a:b - 1])
+                shared = max(np.isin(n, own).mean() for n in self.notices[name])
+                if name != UNKNOWN and shared < LEAST_SHARED:
+                    name = UNKNOWN
+                if name == UNKNOWN and np.isin(self.runs, own).sum() < LEAST_RUNS:
+                    continue
+                line = np.searchsorted(lines.first, a, "right")
+                short_line = (lines.first[line - 1], lines.first[line]) == (a, b) and b - a <= self.lengths[-1]
+                if not short_line and not np.isin(lines.single[a:b], self.marks).any() and max(
+                        np.isin(n, own).sum() for known in self.notices.values() for n in known) < SURE_RUNS:
+                    continue
+                notices.append((name == UNKNOWN, -shared, b - a, -float(chances[i, best[i]]), a, b, name))
+        taken = np.zeros(len(lines.single), bool)
+        chosen = []
+        for _, _, _, chance, a, b, name in sorted(notices):
+            if not taken[a:b].any():
+                taken[a:b] = True
+                chosen.append((a, b, name, -chance))
+        for a, b, name, chance in sorted(chosen):
+            row = int(np.searchsorted(lines.words.first, a, "right")) - 1
+            at = a - int(lines.words.first[row])
+            out[row].append({"family": name, "chance": chance, "start": at, "end": at + b - a})
         return out
 
 
@@ -163,7 +219,7 @@ def fit_licences(docs: DataFrame) -> LicenceModel:
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """``docs`` with ``licences``: family, chance and word positions of every licence line.
+    """``docs`` with ``licences``: family, chance and word positions of every licence notice.
 
     Null, empty and wordless texts have none. Repeated rows each get theirs. A column named
     ``licences`` is replaced.
