@@ -162,6 +162,8 @@ def test_mix(spark):
         assert abs(r.taken - r.target) <= 0.01 * r.target and r.most <= 3
     assert plan.where("size(copy_shards) <> copies or exists(copy_shards, s -> s < 0 or s > 2)").isEmpty()
     assert mixing.mixed(docs).count() == plan.agg(F.sum("copies")).first()[0]
+    ids = [r.doc_id for r in mixing.mixed(docs, shards=1).select("doc_id").collect()]
+    assert len(ids) > len(set(ids)) and sum(x == y for x, y in zip(ids, ids[1:])) < 0.05 * len(ids)
     assert mixing.mixing_plan(_empty(docs)).count() == 0
     assert mixing.target_sizes([10, 100], [3, 1]) == [30.0, 80.0]
 

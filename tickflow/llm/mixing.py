@@ -17,6 +17,7 @@ WORDS = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
 BLOCK_WORDS = 1_000_000
 KEY_SPAN = 2**62
+SHUFFLE_PARTS = 1024
 
 
 def word_count(text: str | Column = "text") -> Column:
@@ -97,11 +98,15 @@ def mixing_plan(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
 def mixed(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     """The mix itself: the columns of ``docs`` and ``mix_shard``, one row for each copy.
 
-    Rows are in random order within their shard's tasks.
+    Rows are in random order within their shard's tasks, so copies of a document don't stand together.
+    Each shard is dealt over ``SHUFFLE_PARTS`` tasks at most.
     """
     plan = mixing_plan(docs, shards, seed)
-    return (plan.withColumn("mix_shard", F.explode("copy_shards"))
-            .select(*[c for c in docs.columns if c != "mix_shard"], "mix_shard"))
+    columns = [c for c in docs.columns if c != "mix_shard"]
+    copies = plan.select(*columns, F.posexplode("copy_shards").alias("_copy", "mix_shard"))
+    copies = copies.withColumn("_order", F.xxhash64(F.lit("order"), F.lit(seed), "doc_id", "text", "_copy"))
+    return (copies.repartition("mix_shard", F.pmod("_order", F.lit(SHUFFLE_PARTS)))
+            .sortWithinPartitions("mix_shard", "_order").select(*columns, "mix_shard"))
 
 
 def _block(blocks: int) -> Column:
