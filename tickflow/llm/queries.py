@@ -13,9 +13,11 @@ from tickflow.llm import (
     licenses,
     line_quality,
     mixing,
+    ranked_search,
     resharding,
     sanitize,
     substring_dedup,
+    toxicity,
 )
 
 
@@ -121,3 +123,18 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     found = licenses.licence_notices(docs, licenses.fit_licences(docs))
     return found.select("doc_id", F.array_sort(F.array_distinct("licences.family")).alias("families"), "licences")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document from a factorization machine fitted on three quarters of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    machine = toxicity.fit_toxicity(docs, _table(spark, root, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def search_results(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

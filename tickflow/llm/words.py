@@ -170,3 +170,13 @@ def row_grams(words: Words, length: int, short: bool = False) -> tuple[np.ndarra
             at = np.concatenate([at, begin])[order]
             hashes = np.concatenate([hashes, mix(total)])[order]
     return hashes, at
+
+
+def beginnings(words: Words, letters: int) -> np.ndarray:
+    """Hash of the first ``letters`` characters of every word (of the whole word, if shorter), without case."""
+    if not len(words.starts):
+        return np.zeros(0, np.uint64)
+    first_bytes = np.flatnonzero((words.data & 0xC0) != 0x80)
+    at = np.searchsorted(first_bytes, words.starts) + letters
+    ends = np.append(first_bytes, len(words.data))[np.minimum(at, len(first_bytes))]
+    return _hash_spans(words.data, words.starts, np.minimum(ends, words.ends), _LOWER_VALUES)
