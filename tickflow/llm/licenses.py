@@ -196,9 +196,12 @@ def fit_licences(docs: DataFrame) -> LicenceModel:
     The examples hold up to 60 words. Lines with the word "license", "licence" or "copyright" are left out of the other text.
     """
     rng = np.random.default_rng(0)
-    sample = (docs.where(F.length("text") > 0).select(F.xxhash64("text").alias("h"), F.substring("text", 1, 20_000).alias("text"))
-              .orderBy("h").limit(SAMPLE_TEXTS).collect())
-    lines = [line for r in sample for line in r.text.split("\n")[:20] if line.strip()]
+    # The hashes come first, so that each task sends only these and not the texts to the driver.
+    docs = docs.where(F.length("text") > 0).select(F.xxhash64("text").alias("h"), "text")
+    hashes = [r.h for r in docs.select("h").orderBy("h").limit(SAMPLE_TEXTS).collect()]
+    sample = {r.h: r.text for r in docs.where(F.col("h").isin(hashes)).groupBy("h").agg(
+        F.substring(F.any_value("text"), 1, 20_000).alias("text")).collect()}
+    lines = [line for h in hashes for line in sample[h].split("\n")[:20] if line.strip()]
     lines = [x for x in lines if not any(w in x.lower() for w in ("license", "licence", "copyright"))]
     texts, labels = _examples([" ".join(x.split()[:60]) for x in lines[:SAMPLE_LINES]] or ["the"], rng)
     apart = rng.random(len(labels)) < 0.2
