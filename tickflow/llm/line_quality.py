@@ -49,8 +49,9 @@ def _lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     size = end - begin
     letters = share(_LETTER[data], np.ones(len(size)))
     again = np.zeros(len(words.hashes), bool)
+    row = np.repeat(np.arange(len(column)), np.diff(words.first))
     for lag in (1, 2, 3, 4):
-        again[lag:] |= words.hashes[lag:] == words.hashes[:-lag]
+        again[lag:] |= (words.hashes[lag:] == words.hashes[:-lag]) & (row[lag:] == row[:-lag])
     again_sum = np.concatenate([[0], np.cumsum(again, dtype=np.int64)])
     repeated = (again_sum[line_word[1:]] - again_sum[line_word[:-1]]) / n_words
     own = np.stack([
