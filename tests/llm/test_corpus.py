@@ -231,3 +231,25 @@ def test_licences(spark, docs):
     assert [(x["family"], x["start"], x["end"]) for x in both] == [("MIT", 152, 157), ("CC-BY-NC", 157, 164)]
     assert model.found(pa.array([f"{more}This work is new and was released under the terms of the treaty. {more}"])) == [[]]
 
+
+
+def test_long_digit_runs_take_no_time():
+    assert sanitize.personal_spans("1" * 300_000 + " 10.0.0.1") == [(300_001, 1, 300_009)]
+
+
+def test_quality_of_a_text_is_the_same_in_any_company():
+    weights = line_quality.np.linspace(-1, 1, 3 * line_quality.OWN_FEATURES + 1)
+    field = line_quality.LineField(weights, line_quality.np.eye(2), 0.5)
+    texts = ["one two three four", "four one two three four five", None, "five six\nseven"]
+    alone = [field.scores(pa.array([t], pa.string()))[0] for t in texts]
+    assert list(field.scores(pa.array(texts))) == pytest.approx(alone, abs=1e-12)
+
+
+def test_equal_texts_share_a_shard(spark):
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices("abcdefgh", k=40)) for _ in range(300)]
+    rows = [(i, texts[i % 300] if i % 10 else texts[0]) for i in range(1500)]
+    sharded = resharding.reshard(spark.createDataFrame(rows, "doc_id long, text string"), 4)
+    assert sharded.groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").isEmpty()
+    sizes = [r["count"] for r in sharded.groupBy("shard").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.1 * min(sizes)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCKS_PER_SHARD = 512
-# A block above this share of a shard is divided, also between equal texts.
+# A block above this share of a shard is divided.
 LARGEST_BLOCK = 1 / 64
 PIECES_PER_BLOCK = 256
 SLOT_ROWS = 50_000
@@ -94,14 +94,16 @@ def reshard(docs: DataFrame, shards: int, old_shard: str | None = None,
     sizes = rows.groupBy("_old", "_block").agg(F.sum("_size").alias("size")).collect()
     total = sum(r["size"] for r in sizes)
     capacities = capacities or [total // shards + (i < total % shards) for i in range(shards)]
-    large = [r["_block"] for r in sizes if r["size"] > LARGEST_BLOCK * max(capacities)]
-    piece = F.pmod(F.xxhash64(F.lit("piece"), "doc_id", "text"), F.lit(PIECES_PER_BLOCK))
-    if large:
-        rows = rows.withColumn("_block", F.when(F.col("_block").isin(large), F.concat_ws("/", "_block", piece))
-                               .otherwise(F.col("_block")))
-        sizes = [r for r in sizes if r["_block"] not in set(large)] + rows.where(
-            F.substring_index("_block", "/", 2).isin(large)).groupBy("_old", "_block").agg(
-            F.sum("_size").alias("size")).collect()
+    # Large blocks are cut between texts, and what is then still more than a shard also between equal texts.
+    for largest, cut in ((LARGEST_BLOCK * max(capacities), ["text"]), (max(capacities), ["doc_id", "text"])):
+        large = {r["_block"] for r in sizes if r["size"] > largest}
+        if large:
+            piece = F.pmod(F.xxhash64(F.lit("piece"), F.lit(len(cut)), *cut), F.lit(PIECES_PER_BLOCK))
+            known, within = F.col("_block").isin(list(large)), F.col("_cut")
+            rows = rows.withColumns({"_cut": known, "_block": F.when(known, F.concat_ws("/", "_block", piece))
+                                     .otherwise(F.col("_block"))})
+            sizes = [r for r in sizes if r["_block"] not in large] + rows.where(within).groupBy("_old", "_block").agg(
+                F.sum("_size").alias("size")).collect()
     blocks: dict[int, list[tuple[int, str]]] = {}
     for r in sizes:
         blocks.setdefault(r["_old"], []).append((r["size"], r["_block"]))
