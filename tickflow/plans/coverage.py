@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators.percentiles import exact_percentiles
 from tickflow.plans.job import job
 from tickflow.sources import tables
 
@@ -89,3 +90,36 @@ wide AS (
   FROM last WHERE symbol IS NOT NULL GROUP BY symbol, hour HAVING count(*) >= 2)
 SELECT * FROM wide
 """.replace("ALL_KEYS", "nullif(upper(trim(symbol, ' ')), ''), hour, data_source")
+
+
+@job
+def arrival_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How late ticks reach the lake per source and fetch day, and when a day's data was complete.
+
+    Percentiles are exact; ticks are late when filed in a later hour than they were fetched in.
+    """
+    seconds = (F.unix_micros("batch_timestamp") - F.unix_micros("fetch_timestamp")) / 1e6
+    hour = lambda c: F.date_trunc("hour", c)
+    ticks = tables.ticks(spark, root).where("batch_timestamp is not null").select(
+        "data_source", F.to_date("fetch_timestamp").alias("day"), seconds.alias("delay"), "batch_timestamp",
+        (hour("batch_timestamp") > hour("fetch_timestamp")).alias("late"))
+    keys = ["data_source", "day"]
+    counts = ticks.groupBy(*keys).agg(
+        F.count("*").alias("tick_count"), F.count_if("late").alias("late_ticks"),
+        F.max("delay").alias("max_delay_seconds"), F.max("batch_timestamp").alias("complete_at"))
+    middle = exact_percentiles(ticks, keys, "delay", {"median_delay_seconds": 0.5, "p95_delay_seconds": 0.95}, width=1)
+    return counts.join(middle, keys).select(
+        *keys, "tick_count", "late_ticks", "median_delay_seconds", "p95_delay_seconds", "max_delay_seconds", "complete_at")
+
+
+ARRIVAL_DELAYS_SQL = """
+WITH t AS (
+  SELECT data_source, CAST(timezone('UTC', fetch_timestamp) AS DATE) AS day, batch_timestamp,
+         (epoch_us(batch_timestamp) - epoch_us(fetch_timestamp)) / 1e6 AS delay,
+         date_trunc('hour', timezone('UTC', batch_timestamp)) > date_trunc('hour', timezone('UTC', fetch_timestamp)) AS late
+  FROM coin_ticks WHERE batch_timestamp IS NOT NULL)
+SELECT data_source, day, count(*) AS tick_count, count(*) FILTER (late) AS late_ticks,
+       quantile_cont(delay, 0.5) AS median_delay_seconds, quantile_cont(delay, 0.95) AS p95_delay_seconds,
+       max(delay) AS max_delay_seconds, timezone('UTC', max(batch_timestamp)) AS complete_at
+FROM t GROUP BY data_source, day
+"""
