@@ -1,6 +1,9 @@
 """Producer side and the scheduled ingest, batch and continuous."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from tickflow.plans import ingest as I
 from tickflow.session import new_run_dir
@@ -48,3 +51,38 @@ def test_feed_producer_publishes_every_feed_record(spark, sf001):
 def test_feed_producer_matches_sql_twin(spark, request, tables):
     root = request.getfixturevalue(tables)
     assert_same_rows(I.feed_producer(spark, root), I.FEED_PRODUCER_SQL, root)
+
+
+def _land(spark, root, payloads):
+    """Made-up detail payloads of one watched coin, as one more landed file: id, minute and price."""
+    rows = [(i, "coins/aurumcoin", "coingecko", 200, f"2024-04-20 10:{minute:02}:00", json.dumps(
+        {"id": "aurumcoin", "symbol": "aurm", "market_data": {"current_price": {"usd": price}}})) for i, minute, price in payloads]
+    (spark.createDataFrame(rows, "payload_id long, endpoint string, source string, http_status int, fetched_at string, body string")
+     .withColumn("fetched_at", F.to_timestamp("fetched_at")).coalesce(1).write.mode("append").parquet(f"{root}/raw_payloads.parquet"))
+
+
+def test_smaller_payload_id_wins_across_batches(spark):
+    root, base = new_run_dir(spark, "payloads"), new_run_dir(spark, "cycle")
+    spark.createDataFrame([("default", "aurumcoin")], "list_name string, coin_ids string").write.parquet(f"{root}/watchlists.parquet")
+    prices = lambda rows: sorted((r.payload_id, r.current_price_usd) for r in rows.collect())
+    _land(spark, root, [(9, 1, 1.0), (3, 2, 2.0)])
+    assert prices(ingest_cycle_stream(spark, root, base=base)) == [(3, 2.0), (9, 1.0)]
+    _land(spark, root, [(5, 1, 5.0), (4, 2, 4.0), (6, 3, 6.0)])
+    assert prices(ingest_cycle_stream(spark, root, base=base)) == [(3, 2.0), (5, 5.0), (6, 6.0)]
+    stores = I.IngestStores.under(spark, base)
+    assert prices(stores.store.read()) == [(3, 2.0), (5, 5.0), (6, 6.0)] and stores.lake.table().count() == 3
+    runs = spark.read.parquet(stores.run_log).orderBy("run_id").collect()
+    assert [(r.mongodb_records_processed, r.s3_records_uploaded, r.duplicate_records) for r in runs] == [(2, 2, 0), (3, 3, 1)]
+    assert [r.pipeline_success_rate for r in runs] == [100, 100]
+
+
+def test_new_ticks_are_looked_up_in_their_partitions_only(spark, capsys):
+    root, base = new_run_dir(spark, "payloads"), new_run_dir(spark, "pruned")
+    spark.createDataFrame([("default", "aurumcoin")], "list_name string, coin_ids string").write.parquet(f"{root}/watchlists.parquet")
+    _land(spark, root, [(1, 1, 1.0)])
+    I.scheduled_ingest(spark, root, base=base)
+    lake = I.IngestStores.under(spark, base).lake
+    rows = lake.table().where("hour = 10")
+    I._new_to(lake, rows).explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    assert any("2024/4/20/10" in line for line in filters)

@@ -31,12 +31,14 @@ class RetentionReport:
 
 
 def expire_rows(table: LakeTable, time_column: str, cutoff: dt.datetime,
-                label: str | None = None, partitioned_by_day: bool = False) -> RetentionReport:
+                label: str | None = None, partitioned_by_day: bool = False,
+                count_kept: bool = True) -> RetentionReport:
     """Remove rows with ``time_column`` strictly before ``cutoff`` (a row exactly
     at the cutoff, or without a time, is kept).
 
     ``partitioned_by_day``: the table's only partition column is the UTC date of
-    ``time_column``, which lets all days but the cutoff's be decided by count.
+    ``time_column``, which lets all days but the cutoff's be decided by count. Without
+    ``count_kept`` its later days are not counted either, and the report holds the cutoff's day alone.
     """
     part = table.partitions
     expired = F.col(time_column) < utc_instant(cutoff)
@@ -47,7 +49,8 @@ def expire_rows(table: LakeTable, time_column: str, cutoff: dt.datetime,
         # the rest needs row counts alone.
         day = F.col(part[0])
         boundary = cutoff.date()
-        counts = table.table().where(~day.eqNullSafe(F.lit(boundary))).groupBy(*part).agg(
+        others = ~day.eqNullSafe(F.lit(boundary)) if count_kept else day < F.lit(boundary)
+        counts = table.table().where(others).groupBy(*part).agg(
             F.count(F.lit(1)).alias("n"))
         # Rows without a time sit in the null day and are kept.
         whole = counts.select(*part, F.when(day < F.lit(boundary), F.col("n")).otherwise(0)

@@ -150,13 +150,13 @@ class IngestStores:
 
 
 def _run_record(spark, run_id: int, at: dt.datetime, sent: int, processed: int, uploaded: int,
-                status: str) -> DataFrame:
+                status: str, duplicates: int = 0) -> DataFrame:
     row = (run_id, 1, at, sent, processed, uploaded, status)
     runs = spark.createDataFrame(
         [row], "run_id bigint, try_number int, pipeline_run_timestamp timestamp, "
                "kafka_messages_sent bigint, mongodb_records_processed bigint, "
                "s3_records_uploaded bigint, s3_upload_status string")
-    return run_metrics(runs)
+    return run_metrics(runs).withColumn("duplicate_records", F.lit(duplicates).cast("bigint"))
 
 
 def _write_run_part(df: DataFrame, path: str, run_id: int) -> None:
@@ -166,14 +166,21 @@ def _write_run_part(df: DataFrame, path: str, run_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
 
 
-def _absent(rows: DataFrame, table: LakeTable) -> DataFrame:
-    """Rows whose key their partition of ``table`` doesn't hold yet, so that a run repeated
-    after a failure, or run again, stores nothing twice."""
+def _new_to(table: LakeTable, rows: DataFrame, smaller: str | None = None) -> DataFrame:
+    """Rows whose key their partition of ``table`` doesn't hold yet, so that a run repeated after a
+    failure, or run again, stores nothing twice. Only partitions of ``rows`` are read.
+
+    With ``smaller``, rows also count as new if they are below the stored ones in this column.
+    """
     if not table.exists():
         return rows
     same = [*STORE_KEY, *table.partitions]
-    stored = table.table().select(*[F.col(c).alias(f"_{c}") for c in same])
-    return rows.join(stored, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same], "left_anti")
+    stored = table.within([tuple(r) for r in rows.select(*table.partitions).distinct().collect()])
+    stored = stored.select(*[F.col(c).alias(f"_{c}") for c in [*same, *([smaller] if smaller else [])]])
+    held = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same]
+    if smaller:
+        held.append(F.col(f"_{smaller}") <= F.col(smaller))
+    return rows.join(stored, held, "left_anti")
 
 
 def _already_done(spark: SparkSession, run_log: str, run_id: int) -> bool:
@@ -211,22 +218,26 @@ def ingest_run(spark: SparkSession, payloads: DataFrame, watched_ids: DataFrame,
         # The tick store keeps caps and volumes as whole dollars (bigint).
         valid = checked.where(F.col("valid")).drop("failed_rules", "valid").withColumns({
             c: F.round(c).try_cast("bigint") for c in ["market_cap_usd", "total_volume_usd"]})
-        stored = stamp_realtime_lineage(valid, started)
-        stores.store.append(_absent(stored.withColumn(stores.store.date_column, F.to_date("fetch_timestamp")),
-                                    stores.store.table).drop(stores.store.date_column))
+        dated = stamp_realtime_lineage(valid, started).withColumn(stores.store.date_column, F.to_date("fetch_timestamp"))
+        # Of equal keys the smallest payload id counts, whichever run brings it: it joins the stored rows.
+        fresh = _new_to(stores.store.table, dated, smaller="payload_id").drop(stores.store.date_column) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        inserted = fresh.select(*STORE_KEY).distinct().count()
+        stores.store.append(fresh)
+        fresh.unpersist()
         keys = valid.select(*STORE_KEY).distinct()
         days = sorted(r[0] for r in valid.select(F.to_date("fetch_timestamp")).distinct().collect())
         _write_run_part(stores.store.view_of(keys, days), stores.ledger, run_id)
-        uploaded = stores.lake.append(
-            _absent(lake_rows(valid.withColumn("batch_timestamp", F.col("fetch_timestamp"))), stores.lake),
-            sort_by=["symbol", "fetch_timestamp"], allow_empty=True)
+        # The lake keeps a key's first arrival.
+        filed = lake_rows(valid.withColumn("batch_timestamp", F.col("fetch_timestamp")))
+        stores.lake.append(_new_to(stores.lake, filed), sort_by=["symbol", "fetch_timestamp"], allow_empty=True)
+        # A tick that is there already is a success, in the store as in the lake.
         n_valid = valid.count()
-        n_uploaded = n_valid if uploaded else 0
-        _write_run_part(_run_record(spark, run_id, started, sent, n_valid, n_uploaded, "success")
+        _write_run_part(_run_record(spark, run_id, started, sent, n_valid, n_valid, "success", n_valid - inserted)
                         .drop("run_id"), stores.run_log, run_id)
         cutoff = (as_of or params.as_of(spark)) - dt.timedelta(days=params.TICK_RETENTION_DAYS)
         if stores.store.exists():
-            expire_rows(stores.store.table, "fetch_timestamp", cutoff, partitioned_by_day=True)
+            expire_rows(stores.store.table, "fetch_timestamp", cutoff, partitioned_by_day=True, count_kept=False)
         return n_valid
     finally:
         watched.unpersist()

@@ -158,6 +158,11 @@ class LakeTable:
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def within(self, partitions: list[tuple]) -> DataFrame:
+        """Rows of the given partitions; Spark reads no other, as the filter is on partition columns alone."""
+        named = F.concat_ws("/", *[F.coalesce(F.col(p).cast("string"), F.lit("")) for p in self.partitions])
+        return self.table().where(named.isin(["/".join("" if v is None else str(v) for v in p) for p in partitions]))
+
     def append(self, rows: DataFrame, sort_by: list[str] | None = None,
                allow_empty: bool = False) -> list[tuple]:
         """Append ``rows`` under their partition folders, declare the table if
@@ -199,6 +204,8 @@ class LakeTable:
         # file ordered for row-group skipping.
         (rows.select(*columns).hint("rebalance", *self.partitions)
          .sortWithinPartitions(*self.partitions, *(sort_by or [])).write.insertInto(self.name))
+        # Rows of a micro-batch are written by the stream's own session; this one still lists the old files.
+        self.spark.catalog.refreshTable(self.name)
 
 
 def _null_first(values: tuple) -> tuple:

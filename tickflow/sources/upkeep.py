@@ -20,18 +20,11 @@ def partition_files(table: LakeTable, partitions: list[tuple] | None = None) ->
 
     Only file footers are read. ``partitions`` restricts the listing.
     """
-    rows = table.table()
-    if partitions is not None:
-        rows = rows.where(_within(table, partitions))
+    rows = table.table() if partitions is None else table.within(partitions)
     return rows.groupBy(*table.partitions, F.col("_metadata.file_path").alias("path"),
                         F.col("_metadata.file_size").alias("bytes")).agg(F.count("*").alias("rows"))
 
 
-def _within(table: LakeTable, partitions: list[tuple]):
-    """Filter on partition columns alone, so that Spark reads no other partition."""
-    return F.concat_ws("/", *table.partitions).isin(["/".join(map(str, p)) for p in partitions])
-
-
 def _packed(crowded: dict[tuple, object], file_bytes: int) -> tuple[list[tuple], int]:
     """First task and number of tasks for each partition, and the number of all tasks.
 
@@ -87,7 +80,7 @@ def _merge(table: LakeTable, crowded: dict[tuple, object], sort_by: list[str], f
     # Rows are spread over their partition's new files by all their values.
     part = F.pmod(F.xxhash64(*data), F.col("_tasks")).cast("int")
     version = f"{table.path}/v-{uuid.uuid4().hex[:12]}"
-    (rows.where(_within(table, list(crowded))).join(plan, keys)
+    (table.within(list(crowded)).join(plan, keys)
      .repartitionById(tasks, F.col("_task") + part).sortWithinPartitions(*keys, *sort_by)
      .select(*data, *keys).write.partitionBy(*keys).parquet(version))
     written = {tuple(r[:len(keys)]): r.rows for r in spark.read.schema(rows.schema).parquet(version)
