@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 CASES = [
     (I.publish_ticks, I.PUBLISH_TICKS_SQL),
     (I.scheduled_ingest, I.SCHEDULED_INGEST_SQL),
+    (I.feed_delivery_report, I.FEED_DELIVERY_REPORT_SQL),
 ]
 
 
@@ -86,3 +87,22 @@ def test_new_ticks_are_looked_up_in_their_partitions_only(spark, capsys):
     I._new_to(lake, rows).explain("formatted")
     filters = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
     assert any("2024/4/20/10" in line for line in filters)
+
+
+def test_refused_messages_are_counted_and_kept(spark):
+    from tickflow.sources.topics import FileTopic
+    rows = [("a", "{}"), (None, "{}"), ("b", None), ("c", "x" * 50), ("a", "{}")]
+    messages = spark.createDataFrame(rows, "key string, value string").withColumn("topic", F.lit("t"))
+    topic = FileTopic(new_run_dir(spark, "refusing"), compacted=True, max_bytes=20)
+    report = topic.publish(messages)
+    assert (report.sent, report.failed) == (2, 3) and spark.read.parquet(topic.path).count() == 2
+    assert {r.error for r in spark.read.parquet(topic.refused).collect()} == {"no_key", "no_value", "too_large"}
+    assert topic.publish(messages.where("key = 'a'")).failed == 0
+
+
+def test_every_response_gets_a_metrics_message(spark, sf0001):
+    path = new_run_dir(spark, "delivery")
+    report = I.feed_delivery_report(spark, sf0001, topic_path=path)
+    sent = spark.read.parquet(path).groupBy("topic").count().collect()
+    assert {r.topic: r["count"] for r in sent} == {
+        I.METRICS_TOPIC: report.count(), I.RAW_TOPIC: report.agg(F.sum("records_sent")).first()[0]}

@@ -13,7 +13,7 @@ from tickflow.plans import coverage
 from tickflow.plans import price_series as P
 
 CASES = [(P.fill_price_gaps, P.FILL_PRICE_GAPS_SQL), (P.technical_indicators, P.TECHNICAL_INDICATORS_SQL),
-         (coverage.arrival_delays, coverage.ARRIVAL_DELAYS_SQL)]
+         (P.consolidated_ticks, P.CONSOLIDATED_TICKS_SQL), (coverage.arrival_delays, coverage.ARRIVAL_DELAYS_SQL)]
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

@@ -213,3 +213,17 @@ def test_expired_rows_stay_away_after_late_appends(spark):
     store.append(rows("2024-03-01 06:00:00", "2024-03-02 06:00:00"))
     assert sorted(r.name for r in store.read().collect()) == [
         "2024-03-01 06:00:00", "2024-03-02 06:00:00", "2024-03-02 15:00:00", "2024-03-03 05:00:00"]
+
+
+def test_repeated_catalog_setup_leaves_dropped_partitions_out(spark):
+    from pyspark.sql import functions as F
+    path = new_run_dir(spark, "catalog_probe")
+    rows = spark.range(6).select(F.col("id").alias("v"), F.lit(2024).alias("year"), F.lit(3).alias("month"),
+                                 F.lit(1).alias("day"), F.col("id").cast("int").alias("hour"))
+    rows.write.partitionBy("year", "month", "day", "hour").parquet(path)
+    table = S.setup_catalog(spark, path, "catalog_probe_" + path[-12:], rows.schema)
+    table.drop([(2024, 3, 1, 4)])
+    again = S.setup_catalog(spark, path, "catalog_probe_" + path[-12:], rows.schema)
+    assert again.registered().count() == 5 and again.table().count() == 5
+    again.append(rows.where("hour = 4"))
+    assert S.setup_catalog(spark, path, "catalog_probe_" + path[-12:], rows.schema).table().count() == 6

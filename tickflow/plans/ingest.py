@@ -11,6 +11,7 @@ time, appends a run record and then applies retention to the store. The same
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -36,6 +37,9 @@ from tickflow.sources.lake import LakeTable, lake_rows
 from tickflow.sources.topics import FileTopic, symbol_key, to_messages
 from tickflow.sources.tick_store import STORE_KEY
 
+log = logging.getLogger(__name__)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -63,11 +67,9 @@ def publish_ticks(spark: SparkSession, root: str, topic_path: str | None = None,
     messages = to_messages(stamped, symbol_key(F.col("symbol")), RAW_TOPIC)
     if sink is not None:
         sent = sink.publish(messages)
-        if sent.failed:
-            raise RuntimeError(f"{sent.failed} messages could not be published")
+        log.info("published %d ticks to the sink, %d failed", sent.sent, sent.failed)
     report = FileTopic(topic_path).publish(messages)
-    if report.failed:
-        raise RuntimeError(f"{report.failed} messages could not be published")
+    log.info("published %d ticks, %d were refused", report.sent, report.failed)
     schema = ("symbol string, fetch_timestamp timestamp, current_price_usd double, "
               "pipeline_source string, pipeline_version string")
     return decoded_values(topic_path, spark, schema).select(
@@ -125,6 +127,42 @@ FROM f
 """
 
 
+@job
+def feed_delivery_report(spark: SparkSession, root: str, topic_path: str | None = None,
+                         producer_id: str = "feed-producer") -> DataFrame:
+    """Publish the feed records of every bulk market response to a compacted topic, and report for
+    each response how many it accepted and how many it refused.
+
+    Refused records stay with their reason beside the topic. Each response also gets a metrics message.
+    """
+    topic = FileTopic(topic_path or new_run_dir(spark, "topic"), compacted=True)
+    records = N.normalize_markets_feed(tables.raw_payloads(spark, root))
+    messages = to_messages(records, symbol_key(F.col("symbol")), RAW_TOPIC, keep=("payload_id",))
+    report = topic.publish(messages)
+    fetched = messages.groupBy("payload_id").agg(F.count("*").alias("records_fetched"))
+    if report.failed:
+        refused = spark.read.parquet(topic.refused).groupBy(F.col("payload_id").alias("_id")).agg(F.count("*").alias("refused"))
+        fetched = fetched.join(refused, F.col("payload_id") == F.col("_id"), "left").drop("_id")
+    else:
+        fetched = fetched.withColumn("refused", F.lit(0))
+    failed = F.coalesce("refused", F.lit(0)).cast("bigint")
+    counts = fetched.select("payload_id", "records_fetched", (F.col("records_fetched") - failed).alias("records_sent"),
+                            failed.alias("records_failed"))
+    counts = counts.withColumn("success_rate", F.col("records_sent") / F.col("records_fetched") * 100)
+    metrics = counts.withColumns({"producer_id": F.lit(producer_id), "topic": F.lit(RAW_TOPIC), "timestamp": F.lit(_now())})
+    topic.publish(to_messages(metrics, F.lit("producer_metrics"), METRICS_TOPIC))
+    return counts
+
+
+FEED_DELIVERY_REPORT_SQL = f"""
+WITH f AS ({NORMALIZE_MARKETS_FEED_SQL})
+SELECT payload_id, count(*) AS records_fetched, count(*) FILTER (coalesce(symbol, '') <> '') AS records_sent,
+       count(*) FILTER (coalesce(symbol, '') = '') AS records_failed,
+       count(*) FILTER (coalesce(symbol, '') <> '') / count(*) * 100 AS success_rate
+FROM f GROUP BY payload_id
+"""
+
+
 @dataclass
 class IngestStores:
     """Where an ingest run writes: topic, tick store, lake, logs."""

@@ -140,3 +140,43 @@ SELECT symbol, day, close AS close_usd, CASE WHEN n >= 6 THEN mean_7 END AS sma_
        CASE WHEN n >= 14 THEN CASE WHEN loss = 0 THEN 100 ELSE 100 - 100 / (1 + gain / loss) END END AS rsi_14
 FROM a
 """
+
+
+SOURCES = ["coingecko", "coingecko_markets", "coingecko_single"]
+VALUES = ["current_price_usd", "market_cap_usd", "total_volume_usd", "price_change_percentage_24h", "market_cap_rank"]
+
+
+@job
+def consolidated_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """One complete record per coin and hour with a price, merged from all price sources.
+
+    Each value comes from the first source in ``SOURCES`` that has a usable one, and of its ticks from the
+    newest: another source steps in where one fails. All values are chosen in one aggregation.
+    """
+    place = F.array_position(F.array(*map(F.lit, SOURCES)), F.col("data_source"))
+    ticks = tables.ticks(spark, root).where(F.col("data_source").isin(SOURCES)).select(
+        coin().alias("symbol"), F.date_trunc("hour", "fetch_timestamp").alias("hour"), place.alias("place"),
+        (-F.unix_micros("fetch_timestamp")).alias("late"), *VALUES).where("symbol is not null")
+
+    def best(name: str) -> Column:
+        usable = F.col(name).isNotNull() if name == "price_change_percentage_24h" else F.col(name) > 0
+        return F.min(F.when(usable, F.struct("place", "late", (-F.col(name)).alias("less")))).alias(name)
+    hours = ticks.groupBy("symbol", "hour").agg(*map(best, VALUES)).where("current_price_usd is not null")
+    source = F.get(F.array(*map(F.lit, SOURCES)), F.col("current_price_usd.place").cast("int") - 1)
+    value = {name: (-F.col(f"{name}.less")).alias(name) for name in VALUES}
+    return hours.select("symbol", "hour", value["current_price_usd"], source.alias("price_source"),
+                        *[value[name] for name in VALUES[1:]])
+
+
+CONSOLIDATED_TICKS_SQL = """
+WITH t AS (
+  SELECT * REPLACE (nullif(upper(trim(symbol, ' ')), '') AS symbol), date_trunc('hour', timezone('UTC', fetch_timestamp)) AS hour,
+         list_position(['coingecko', 'coingecko_markets', 'coingecko_single'], data_source) AS place
+  FROM coin_ticks)
+""" + "SELECT symbol, hour, " + ", ".join(
+    f"first({name} ORDER BY place, fetch_timestamp DESC, {name} DESC) FILTER ({name} "
+    f"{'IS NOT NULL' if name == 'price_change_percentage_24h' else '> 0'}) AS {name}"
+    + (", first(data_source ORDER BY place) FILTER (current_price_usd > 0) AS price_source" if name == VALUES[0] else "")
+    for name in VALUES) + """
+FROM t WHERE symbol IS NOT NULL AND place IS NOT NULL GROUP BY symbol, hour HAVING max(current_price_usd) > 0
+"""

@@ -25,6 +25,7 @@ from tickflow.plans.job import job
 from tickflow.session import new_run_dir
 from tickflow.sources import tables
 from tickflow.streaming import runner
+from tickflow.streaming.live_prices import NewestPrices
 from tickflow.streaming.sources import landed_table
 
 PCT = "price_change_percentage_24h"
@@ -163,15 +164,19 @@ def _newest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def start_dashboard(spark: SparkSession, root: str, base: str,
                     trigger: str = DASHBOARD_INTERVAL):
-    """Keep the panels fresh: every ``trigger`` a micro-batch over newly landed
-    tick files recomputes all panels from the stored tables and writes them as
-    the newest snapshot under ``<base>/panels``. Returns the running query."""
-    def refresh(_: DataFrame, batch_id: int) -> None:
-        panels = dashboard_panels(tables.ticks(spark, root), tables.market_snapshots(spark, root),
+    """Keep the panels fresh: every ``trigger`` a micro-batch of newly landed ticks
+    updates the table of newest prices, from which all price panels are made; the
+    tick history isn't read again. The panels are written as the newest snapshot
+    under ``<base>/panels``. Returns the running query."""
+    prices = NewestPrices(spark, base)
+
+    def refresh(ticks: DataFrame, batch_id: int) -> None:
+        prices.update(ticks)
+        panels = dashboard_panels(prices.read(), tables.market_snapshots(spark, root),
                                   tables.ingest_runs(spark, root))
         runner.write_batch(panels, f"{base}/panels", batch_id)
 
-    stream = landed_table(spark, root, "coin_ticks").select("symbol")
+    stream = landed_table(spark, root, "coin_ticks")
     return runner.for_each_batch(stream, refresh, f"{base}/checkpoint", trigger)
 
 

@@ -31,11 +31,11 @@ class PublishReport:
     failed: int
 
 
-def to_messages(rows: DataFrame, key: Column, topic: str) -> DataFrame:
-    """Rows as messages: text key, JSON object value and topic."""
+def to_messages(rows: DataFrame, key: Column, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows as messages: text key, JSON object value and topic, besides the columns ``keep``."""
     value = F.to_json(F.struct(*[F.col(c) for c in rows.columns]), JSON_OPTIONS)
     return rows.select(
-        key.cast("string").alias("key"),
+        *keep, key.cast("string").alias("key"),
         value.alias("value"),
         F.lit(topic).alias("topic"))
 
@@ -45,24 +45,44 @@ def symbol_key(symbol: Column) -> Column:
     return F.when(F.coalesce(symbol, F.lit("")) != "", symbol)
 
 
+# Size above which a broker refuses a message, unless it is set otherwise.
+MAX_MESSAGE_BYTES = 1 << 20
+
+
 class FileTopic:
-    """A topic log kept as Parquet files (the broker's stand-in)."""
+    """A topic log kept as Parquet files (the broker's stand-in).
+
+    Like a broker it refuses messages without value and those over ``max_bytes``, and as a
+    ``compacted`` topic also those without key. Refused messages don't stop the others; they are
+    kept with the reason in the column ``error`` at ``refused``.
+    """
+
+    def __init__(self, path: str, compacted: bool = False, max_bytes: int = MAX_MESSAGE_BYTES):
+        self.path = path.rstrip("/")
+        self.refused = f"{self.path}-refused"
+        self.compacted = compacted
+        self.max_bytes = max_bytes
 
-    def __init__(self, path: str):
-        self.path = path
+    def refusal(self) -> Column:
+        """Why the topic refuses a message; null when it accepts it."""
+        size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.octet_length("value")
+        return (F.when(F.col("value").isNull(), "no_value").when(size > self.max_bytes, "too_large")
+                .when(F.lit(self.compacted) & F.col("key").isNull(), "no_key"))
 
     def publish(self, messages: DataFrame, at: dt.datetime | None = None) -> PublishReport:
+        """Append the accepted messages. Further columns of ``messages`` are kept with refused ones only."""
+        checked = messages.withColumn("error", self.refusal())
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         # Messages with one key share a partition; those without are spread.
-        stamped = messages.withColumns({
-            "partition": F.pmod(F.hash(F.coalesce("key", "value")), F.lit(FILE_TOPIC_PARTITIONS)).cast("int"),
-            "key": F.encode("key", "UTF-8"),
-            "value": F.encode("value", "UTF-8"),
-            "timestamp": utc_instant(at) if at is not None else F.current_timestamp(),
-        }).observe(obs, F.count(F.lit(1)).alias("n"),
-                   F.count_if(F.col("value").isNull()).alias("failed"))
-        stamped.where(F.col("value").isNotNull()).write.mode("append").parquet(self.path)
+        stamped = checked.observe(obs, F.count(F.lit(1)).alias("n"), F.count("error").alias("failed")).where(
+            "error is null").select(
+            F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), "topic",
+            F.pmod(F.hash(F.coalesce("key", "value")), F.lit(FILE_TOPIC_PARTITIONS)).cast("int").alias("partition"),
+            (utc_instant(at) if at is not None else F.current_timestamp()).alias("timestamp"))
+        stamped.write.mode("append").parquet(self.path)
         m = observed(obs, n=0, failed=0)
+        if m["failed"]:
+            checked.where("error is not null").write.mode("append").parquet(self.refused)
         return PublishReport(sent=int(m["n"]) - int(m["failed"]), failed=int(m["failed"]))
 
 
