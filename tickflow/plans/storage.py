@@ -203,22 +203,14 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     return list(VIEWS)
 
 
-# Table property set once the partitions of an existing lake folder are registered.
-PARTITIONS_FOUND = "tickflow.partitions_found"
-
-
 def setup_catalog(spark: SparkSession, path: str, name: str, schema) -> LakeTable:
     """Declare the lake database and external table if absent, add columns of
-    ``schema`` that it lacks and, in the first complete setup, register the partitions
-    found in the lake folder. Later writes register their own, so that a repeated setup
-    brings no dropped partition back."""
+    ``schema`` that it lacks and register the partitions found in the lake folder
+    (idempotent). Partitions that were dropped before stay out, though their files are there."""
     table = LakeTable(spark, path, name)
     table.declare(schema)
     table.add_new_columns(schema)
-    if not spark.sql(f"SHOW TBLPROPERTIES {table.name}").where(F.col("key") == PARTITIONS_FOUND).isEmpty():
-        return table
-    spark.sql(f"ALTER TABLE {table.name} RECOVER PARTITIONS")
-    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('{PARTITIONS_FOUND}' = 'true')")
+    table.recover()
     return table
 
 

@@ -112,7 +112,23 @@ class LakeTable:
 
     def drop(self, partitions: list[tuple]) -> None:
         """Unregister partitions. The table is external, so files stay where they
-        are (for the storage lifecycle to expire); readers no longer see them."""
+        are (for the storage lifecycle to expire); readers no longer see them.
+        ``recover`` leaves them out: they are listed beside the table."""
+        if not partitions:
+            return
+        kinds = StructType([self.table().schema[p] for p in self.partitions])
+        self.spark.createDataFrame(partitions, kinds).coalesce(1).write.mode("append").parquet(f"{self.path}-dropped")
+        self._unregister(partitions)
+
+    def recover(self) -> None:
+        """Register all partitions found in the table's folder, except dropped ones."""
+        before = {tuple(r) for r in self.registered().collect()}
+        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        if files.exists(self.spark, f"{self.path}-dropped"):
+            dropped = {tuple(r) for r in self.spark.read.parquet(f"{self.path}-dropped").distinct().collect()}
+            self._unregister(sorted(dropped - before))
+
+    def _unregister(self, partitions: list[tuple]) -> None:
         if not partitions:
             return
         specs = ", ".join(
