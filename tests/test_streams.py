@@ -1,6 +1,7 @@
 """Streaming jobs over the topic log equal their batch statement in SQL, and
 resume from their checkpoints without losing or repeating records."""
 
+import json
 import os
 import shutil
 import time
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tickflow.session import new_run_dir
 from tickflow.streaming import jobs as J
+from tickflow.streaming import runner
+from tickflow.streaming.sources import file_topics, in_small_batches
 from tests.support import assert_same_rows
 
 CASES = [
@@ -111,3 +114,48 @@ def test_consumer_without_any_priced_record_gives_no_rows(spark, sf0001, tmp_pat
     spark.read.parquet(f"{sf0001}/topic_messages.parquet").withColumn("value", F.lit(b"{}")).write.parquet(
         f"{tmp_path}/topic_messages.parquet")
     assert J.stream_consumer(spark, str(tmp_path)).count() == 0
+
+
+def _write_records(spark, folder, part, values, first=0):
+    """One file of made-up raw-topic records with the given JSON values."""
+    rows = [(None, json.dumps(v).encode(), "crypto-raw-data", 0, first + i, 0) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestampType int"
+                          ).withColumn("timestamp", F.timestamp_seconds(F.col("offset"))).coalesce(1).write.parquet(
+        f"{folder}/{part}")
+    os.makedirs(f"{folder}/topic_messages.parquet", exist_ok=True)
+    file = next(f for f in os.listdir(f"{folder}/{part}") if f.endswith(".parquet"))
+    shutil.copyfile(f"{folder}/{part}/{file}", f"{folder}/topic_messages.parquet/{part}.parquet")
+
+
+def test_one_large_file_comes_in_small_batches(spark, tmp_path):
+    root, base = str(tmp_path), str(tmp_path / "job")
+    batches = []
+
+    def deliver():
+        stream = in_small_batches(file_topics(spark, root), base, max_records=500)
+        query = runner.for_each_batch(
+            stream, lambda df, _: batches.append([r.offset for r in df.select("offset").collect()]), f"{base}/checkpoint")
+        runner.run_until_done(query)
+
+    _write_records(spark, root, "a", [{"n": n} for n in range(1700)])
+    deliver()
+    assert max(map(len, batches)) == 500
+    assert sorted(sum(batches, [])) == list(range(1700))
+    batches.clear()
+    _write_records(spark, root, "b", [{"n": n} for n in range(501)], first=1700)
+    deliver()
+    assert len(batches) == 2 and sorted(sum(batches, [])) == list(range(1700, 2201))
+
+
+def test_tick_store_counts_duplicates_as_successes(spark, tmp_path):
+    tick = {"symbol": "btc", "current_price_usd": 5, "producer_timestamp": "2024-05-01T10:00:00"}
+    root, base = str(tmp_path), str(tmp_path / "job-1")
+    _write_records(spark, root, "a", [
+        tick, tick, tick | {"fetch_timestamp": None}, tick | {"fetch_timestamp": "soon"},
+        tick | {"fetch_timestamp": "2024-05-01T11:00:00"}, tick | {"symbol": ""}])
+    assert J.tick_store_stream(spark, root, base=base).count() == 2
+    assert J.tick_store_counts(spark, base).first().asDict() == {
+        "succeeded": 4, "stored": 2, "duplicates": 2, "rejected": 2}
+    _write_records(spark, root, "b", [tick], first=6)
+    assert J.tick_store_stream(spark, root, base=base).count() == 2
+    assert J.tick_store_counts(spark, base).first().duplicates == 3

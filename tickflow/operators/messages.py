@@ -149,14 +149,14 @@ def stats_with_rate(stats: DataFrame) -> DataFrame:
 
 def feed_ticks(decoded: DataFrame) -> DataFrame:
     """Raw-topic feed records usable for the tick store: a non-empty text symbol,
-    a numeric non-zero price and a parsable event time (``fetch_timestamp`` or
-    else ``producer_timestamp``). Others get a ``reject_reason``."""
+    a numeric non-zero price and a parsable event time (``fetch_timestamp``, or
+    ``producer_timestamp`` where that is absent or null). Others get a ``reject_reason``."""
     v = F.col("_v")
     symbol = J.get_string(v, "$.symbol")
     price = J.get_double(v, "$.current_price_usd")
-    fetch_text = J.get_string(v, "$.fetch_timestamp")
-    producer_text = J.get_string(v, "$.producer_timestamp")
-    event_time = F.coalesce(parse_iso_timestamp(fetch_text), parse_iso_timestamp(producer_text))
+    absent = F.coalesce(J.kind(J.node(v, "$.fetch_timestamp")), F.lit("null")) == "null"
+    event_time = parse_iso_timestamp(F.when(absent, J.get_string(v, "$.producer_timestamp"))
+                                     .otherwise(J.get_string(v, "$.fetch_timestamp")))
     raw = decoded.where(F.col("valid") & (F.col("topic") == RAW_TOPIC))
     out = raw.withColumns({
         "symbol": symbol,

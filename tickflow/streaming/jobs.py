@@ -22,7 +22,7 @@ from tickflow.session import new_run_dir
 from tickflow.sources import files
 from tickflow.sources.keyed import KeyedTable
 from tickflow.streaming import runner
-from tickflow.streaming.sources import file_topics
+from tickflow.streaming.sources import file_topics, in_small_batches
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "message_key", "kafka_timestamp", "valid",
                    "reason", "symbol"]
@@ -136,11 +136,12 @@ def subscribe_messages(spark: SparkSession, root: str, starting: str = "earliest
                        base: str | None = None, trigger: str | None = None,
                        source: DataFrame | None = None) -> DataFrame:
     """Deliver every message of the raw and processed topics with key and value
-    as text (invalid bytes replaced). ``source`` may be a broker subscription
-    (``kafka_topics`` with these topics, ``starting`` and 500 records per trigger)."""
+    as text (invalid bytes replaced), at most 500 at a time. ``source`` may be a broker
+    subscription (``kafka_topics`` with these topics, ``starting`` and the same limit)."""
     run = StreamRun(spark, "subscribe_messages", base)
-    stream = source if source is not None else file_topics(
-        spark, root, [Msg.RAW_TOPIC, Msg.PROCESSED_TOPIC], starting=starting, started=run.out("first-start"))
+    stream = source if source is not None else in_small_batches(file_topics(
+        spark, root, [Msg.RAW_TOPIC, Msg.PROCESSED_TOPIC], starting=starting, started=run.out("first-start")),
+        run.base, trigger)
     out = stream.select("topic", "partition", "offset",
                         Msg.utf8_text(F.col("key")).alias("key"),
                         Msg.utf8_text(F.col("value")).alias("value"), "timestamp")
@@ -190,6 +191,23 @@ def _first_by_arrival():
     return [F.col("kafka_ts").asc(), F.col("partition").asc(), F.col("offset").asc()]
 
 
+def _tick_store(run: StreamRun) -> KeyedTable:
+    return KeyedTable(run.spark, run.out("store"), "tick_stream_" + run.base.rsplit("-", 1)[-1],
+                      ["symbol", "fetch_timestamp", "data_source"], "fetch_date",
+                      "fetch_timestamp", prefer=_first_by_arrival)
+
+
+def tick_store_counts(spark: SparkSession, base: str) -> DataFrame:
+    """One row on the tick store stream that runs in ``base``: records that ``succeeded``
+    (``stored`` and ``duplicates``) and records ``rejected``, over all its starts."""
+    run = StreamRun(spark, "tick_store_stream", base)
+    store = _tick_store(run)
+    totals = run.read("counts").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("succeeded", "rejected")])
+    stored = store.stored().select(store.key).distinct().count() if store.exists() else 0
+    return totals.select("succeeded", F.lit(stored).cast("long").alias("stored"),
+                         (F.col("succeeded") - stored).alias("duplicates"), "rejected")
+
+
 @job
 def tick_store_stream(spark: SparkSession, root: str, base: str | None = None,
                       trigger: str | None = None, source: DataFrame | None = None) -> DataFrame:
@@ -199,11 +217,10 @@ def tick_store_stream(spark: SparkSession, root: str, base: str | None = None,
 
     Each micro-batch appends its records (first per key within the batch); the
     store's view keeps the first record per key over all batches, so a record
-    that arrives in a later batch with an earlier Kafka time still wins."""
+    that arrives in a later batch with an earlier Kafka time still wins.
+    ``tick_store_counts`` tells how many records succeeded, duplicates included."""
     run = StreamRun(spark, "tick_store_stream", base)
-    store = KeyedTable(spark, run.out("store"), "tick_stream_" + run.base.rsplit("-", 1)[-1],
-                       ["symbol", "fetch_timestamp", "data_source"], "fetch_date",
-                       "fetch_timestamp", prefer=_first_by_arrival)
+    store = _tick_store(run)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ticks = Msg.feed_ticks(Msg.decode(batch)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -214,6 +231,9 @@ def tick_store_stream(spark: SparkSession, root: str, base: str | None = None,
             good = ticks.where(F.col("reject_reason").isNull()).select(
                 "symbol", "fetch_timestamp", "data_source", "current_price_usd", "topic",
                 "partition", "offset", F.col("timestamp").alias("kafka_ts"))
+            runner.write_batch(ticks.agg(
+                F.count_if(F.col("reject_reason").isNull()).alias("succeeded"),
+                F.count("reject_reason").alias("rejected")), run.out("counts"), batch_id)
             store.append(newest_per_key(good, store.key, _first_by_arrival()))
         finally:
             ticks.unpersist()
@@ -393,8 +413,9 @@ f AS (
   SELECT topic, partition, "offset", "timestamp" AS kafka_ts,
          {_str_sql('symbol')} AS symbol, {_num_sql('current_price_usd')} AS current_price_usd,
          {_str_sql('data_source')} AS data_source,
-         coalesce({_iso_sql(_str_sql('fetch_timestamp'))},
-                  {_iso_sql(_str_sql('producer_timestamp'))}) AS fetch_timestamp
+         CASE WHEN coalesce(json_type(txt, '$.fetch_timestamp'), 'NULL') <> 'NULL'
+              THEN {_iso_sql(_str_sql('fetch_timestamp'))}
+              ELSE {_iso_sql(_str_sql('producer_timestamp'))} END AS fetch_timestamp
   FROM d WHERE valid AND topic = 'crypto-raw-data'),
 g AS (
   SELECT * FROM f

@@ -60,9 +60,11 @@ def for_each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 
 def to_files(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-             name: str | None = None) -> StreamingQuery:
-    """Append a stream to Parquet files (the file sink commits each batch once)."""
-    writer = stream.writeStream.format("parquet").option("path", path).outputMode("append")
+             name: str | None = None, max_records: int = 0) -> StreamingQuery:
+    """Append a stream to Parquet files (the file sink commits each batch once) of at most
+    ``max_records`` rows each (0: any number)."""
+    writer = (stream.writeStream.format("parquet").option("path", path).outputMode("append")
+              .option("maxRecordsPerFile", max_records))
     if name:
         writer = writer.queryName(name)
     return start(writer, checkpoint, trigger)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.timeparse import utc_instant
 from tickflow.sources import files
 from tickflow.sources.tables import schema_of
+from tickflow.streaming import runner
 
 # Records per trigger asked of the consumer (the source's poll size).
 MAX_RECORDS_PER_TRIGGER = 500
@@ -64,6 +65,22 @@ def file_topics(spark: SparkSession, root: str, topics: list[str] | None = None,
     return stream
 
 
+def in_small_batches(stream: DataFrame, base: str, trigger: str | None = None,
+                     max_records: int = MAX_RECORDS_PER_TRIGGER) -> DataFrame:
+    """``stream`` delivered in micro-batches of at most ``max_records`` records.
+
+    File streams are limited by files alone, however many records a file holds. A first
+    query therefore cuts what has landed into segments of at most ``max_records`` records
+    below ``base``, each record once, and the returned stream takes one segment at a time.
+    Segments stay, so that a reader restarted on its checkpoint resumes within a landed file.
+    """
+    segments = f"{base}/segments"
+    cutting = runner.to_files(stream, segments, f"{base}/segments-checkpoint", trigger, max_records=max_records)
+    runner.settle(cutting, trigger)
+    return (stream.sparkSession.readStream.schema(stream.schema)
+            .option("maxFilesPerTrigger", 1).parquet(segments))
+
+
 def _first_start(spark: SparkSession, path: str | None) -> dt.datetime:
     """The time kept at ``path``, or now, which is then kept there."""
     now = dt.datetime.now(dt.timezone.utc)
