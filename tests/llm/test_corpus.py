@@ -128,6 +128,14 @@ def test_fingerprints(docs):
     assert fingerprints.with_next(_empty(docs), ["text"]).count() == 0
 
 
+def test_next_document_over_many_ranges(docs, monkeypatch):
+    monkeypatch.setattr(fingerprints, "ROWS_TOGETHER", 4)
+    rows = _rows(docs)
+    got = fingerprints.with_next(docs, ["doc_id", "text"]).select("doc_id", "next_doc_id", "next_text").collect()
+    assert sorted((r.doc_id, r.next_doc_id, r.next_text) for r in got) == [
+        (a[0], b[0], b[1]) for a, b in zip(rows, rows[1:] + rows[:1])]
+
+
 def test_equal_shards(docs):
     sharded = resharding.reshard(docs, 4)
     size = {r.shard: r.n for r in sharded.groupBy("shard").agg(F.sum(resharding.text_bytes_and_end()).alias("n")).collect()}
@@ -168,6 +176,14 @@ def test_mix(spark):
     assert mixing.target_sizes([10, 100], [3, 1]) == [30.0, 80.0]
 
 
+def test_shards_of_a_mix_are_even(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 40).cast("int")).alias("text"),
+                                      (F.col("id") % 7 % 3).cast("string").alias("source"))
+    shards = mixing.mixing_plan(docs).select("size", F.explode("copy_shards").alias("shard"))
+    words = [r.words for r in shards.groupBy("shard").agg(F.sum("size").alias("words")).collect()]
+    assert len(words) == 8 and max(words) < 1.1 * min(words)
+
+
 def test_line_quality_on_held_out_texts(spark):
     """Good lines are sentences, bad ones have marks at their words; both are made up."""
     rng = random.Random(3)

@@ -21,6 +21,8 @@ SHINGLE_WORDS = 5
 TRIES = 6
 WORDS = r"[^\x20\x09-\x0D]+"
 ROWS_TOGETHER = 4000
+MOST_RANGES = 65_536
+NO_ID = -2**63
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -33,8 +35,8 @@ def _search_orders() -> list[list[int]]:
     return [random.Random(b).sample(range(BINS), BINS) for b in range(BINS)]
 
 
-def _table(values: list[int]) -> Column:
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+def _table(values: list[int], kind: str = "int") -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
 
 
 def fingerprint(text: str | Column) -> Column:
@@ -100,30 +102,36 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     return F.greatest(F.lit(0.0), (F.size(F.array_intersect(a, b)) / BINS - chance) / (1 - chance))
 
 
+def _reached(value: Column, limits: list[int]) -> Column:
+    """How many of the ascending ``limits`` are at most ``value``, found by halving."""
+    if not limits:
+        return F.lit(0)
+    table = _table(limits, "long")
+    steps = [1 << k for k in reversed(range(len(limits).bit_length()))]
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
+        F.get(table, at + step - 1) <= value, at + step).otherwise(at))
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` of the next document by ``doc_id``; the first follows the last.
 
     Null ids come first; rows with the same id are ordered by a hash of their text. Ids are cut
-    into ranges of about ``ROWS_TOGETHER`` rows, and each range also gets the first row of the next.
+    into ranges of about ``ROWS_TOGETHER`` rows, ``MOST_RANGES`` at most, beyond which ranges grow.
+    Each range also gets the first row of the next. Columns of ``docs`` named like new ones are replaced.
     """
-    rows = docs.count()
-    count = rows // ROWS_TOGETHER + 1
+    count = min(docs.count() // ROWS_TOGETHER + 1, MOST_RANGES)
     shares = [i / count for i in range(1, count)]
-    bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", shares).alias("b")).first().b or [])) if shares else []
-    found = F.lit(0)
-    if bounds:
-        limits = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<long>")
-        found = F.size(F.filter(limits, lambda low: low <= F.coalesce("doc_id", F.lit(bounds[0] - 1))))
-    ranged = docs.withColumns({"_range": found, "_copy": F.lit(0)})
-    heads = docs.select("doc_id").withColumn("_range", found).groupBy("_range").agg(
-        F.min(F.coalesce("doc_id", F.lit(-2**63))).alias("least")).orderBy("_range").collect()
-    if not heads:
+    bounds = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 4 * count)).alias("b")).first().b if shares else None
+    id_ = F.coalesce("doc_id", F.lit(NO_ID))
+    found = _reached(id_, sorted(set(bounds or [])))
+    least = {r.range: r.least for r in docs.groupBy(found.alias("range")).agg(F.min(id_).alias("least")).collect()}
+    if not least:
         return docs.withColumns({f"next_{c}": F.col(c) for c in columns})
-    before = F.create_map(*[F.lit(x) for head, last in zip(heads, [heads[-1], *heads])
-                            for x in (head._range, last._range)])
-    wanted = F.coalesce("doc_id", F.lit(-2**63)).isin([h.least for h in heads])
-    copies = (ranged.where(wanted)
-              .withColumns({"_copy": F.lit(1), "_range": F.element_at(before, F.col("_range"))}))
+    filled = sorted(least)
+    before = dict(zip(filled, [filled[-1], *filled]))
+    of_range = lambda values: F.get(_table([values.get(i, 0) for i in range(filled[-1] + 1)], "long"), found)
+    ranged = docs.withColumns({"_range": found.cast("long"), "_copy": F.lit(0)})
+    copies = docs.where(id_ == of_range(least)).withColumns({"_range": of_range(before), "_copy": F.lit(1)})
     order = Window.partitionBy("_range").orderBy("_copy", "doc_id", F.xxhash64("text"))
     return (ranged.unionByName(copies)
             .withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})

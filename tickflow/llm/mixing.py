@@ -13,9 +13,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.llm.storage import stored
+
 WORDS = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
 BLOCK_WORDS = 1_000_000
+BLOCKS_PER_SHARD = 64  # at least, of each source
 KEY_SPAN = 2**62
 SHUFFLE_PARTS = 1024
 
@@ -67,25 +70,28 @@ def mixing_plan(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     key = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(KEY_SPAN))
     rows = docs.drop(*new).withColumns({"size": word_count(), "_key": key})
     # Sizes by fine ranges of the key tell in which range each source reaches its target.
-    slim = docs.select("source", word_count().alias("size"), key.alias("_key"))
+    slim = stored(docs.select("source", word_count().alias("size"), key.alias("_key")), "mix-sizes")
     sources = slim.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sources.sort(key=lambda r: (r.source is None, r.source or ""))
     targets = target_sizes([r["size"] for r in sources], [i % 3 + 1 for i in range(len(sources))])
-    blocks = sum(r["size"] for r in sources) // BLOCK_WORDS + 1
+    spans = sum(r["size"] for r in sources) // BLOCK_WORDS + 1
+    blocks = max(spans, BLOCKS_PER_SHARD * shards)
     whole = [min(int(t // r["size"]), MOST_REPEATS) if r["size"] else 1 for r, t in zip(sources, targets)]
     rest = [max(0, round(t - w * r["size"])) if r["size"] else 0 for r, t, w in zip(sources, targets, whole)]
     spark = docs.sparkSession
     wanted = spark.createDataFrame([(r.source, n) for r, n in zip(sources, rest)], "_source string, _rest long")
-    ends = {r.source: r for r in _last_taken(slim, wanted, blocks)}
-    quota = np.array([w * blocks + (ends[r.source].block + 1 if r.source in ends else 0)
-                      for r, w in zip(sources, whole)], np.int64)
+    ends = {r.source: r for r in _last_taken(slim, wanted, spans)}
+    end_blocks = [int(max(ends[r.source].key, 0) / (KEY_SPAN / blocks)) if r.source in ends else -1 for r in sources]
+    quota = np.array([w * blocks + end + 1 for w, end in zip(whole, end_blocks)], np.int64)
     bounds = split_quotas(quota, shards, seed).cumsum(axis=1) if len(sources) else quota
     plan = spark.createDataFrame(
-        [(r.source, r["size"], t, w, *((e.key, e.filler) if (e := ends.get(r.source)) else (-1, -1)), b.tolist())
-         for r, t, w, b in zip(sources, targets, whole, bounds)],
-        "_source string, source_size long, target double, _whole int, _last long, _filler long, _bounds array<long>")
+        [(r.source, r["size"], t, w, *((e.key, e.filler) if (e := ends.get(r.source)) else (-1, -1)), end, b.tolist())
+         for r, t, w, end, b in zip(sources, targets, whole, end_blocks, bounds)],
+        "_source string, source_size long, target double, _whole int, _last long, _filler long, _end long, _bounds array<long>")
     # The plan's rows are one for each source, so Spark broadcasts it where it is small.
-    number = lambda copy: _block(blocks) + copy * blocks
+    # A document that fills the gap before the target goes with the last block taken.
+    number = lambda copy: copy * blocks + F.when(
+        copy == F.col("_whole"), F.least(_block(blocks), F.col("_end"))).otherwise(_block(blocks))
     shard = lambda copy: F.size(F.filter("_bounds", lambda b: b <= number(copy)))
     return (rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("copies", F.col("_whole") + (
@@ -114,7 +120,7 @@ def _block(blocks: int) -> Column:
 
 
 def _last_taken(slim: DataFrame, wanted: DataFrame, blocks: int) -> list:
-    """For each source, the last key (and its block) whose running size stays within ``_rest``,
+    """For each source, the last key whose running size stays within ``_rest``,
     and the key of a later document that best fills what is then missing (-1: none).
 
     Running sizes of whole blocks find the block in which the source gets there; only its
@@ -137,5 +143,5 @@ def _last_taken(slim: DataFrame, wanted: DataFrame, blocks: int) -> list:
     filler = F.min(F.when(~F.col("_fits") & (miss < F.col("_gap")), F.struct(miss.alias("miss"), "_key")))
     return (near.groupBy("source")
             .agg(F.coalesce(F.max(F.when(F.col("_fits"), F.col("_key"))), F.min("_key") - 1).alias("key"),
-                 F.max("_block").alias("block"), F.coalesce(filler.getField("_key"), F.lit(-1)).alias("filler"))
+                 F.coalesce(filler.getField("_key"), F.lit(-1)).alias("filler"))
             .collect())
