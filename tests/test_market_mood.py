@@ -8,6 +8,7 @@ from tests.support import assert_same_rows
 CASES = [
     (MM.trending_daily, MM.TRENDING_DAILY_SQL),
     (MM.sentiment_daily, MM.SENTIMENT_DAILY_SQL),
+    (MM.trending_price_impact, MM.TRENDING_PRICE_IMPACT_SQL),
     (MM.market_snapshot_dedup, MM.MARKET_SNAPSHOT_DEDUP_SQL),
 ]
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import normalize as N
+from tickflow.operators.last_known import last_known
 from tickflow.plans.job import job
 from tickflow.plans.payloads import (
     NORMALIZE_GLOBAL_SQL,
@@ -49,6 +50,50 @@ FROM t WHERE id IS NOT NULL GROUP BY 1, 2
 """
 
 
+def price_impact(trending: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Each trending entry with the coin's last price in the day before it was listed and in the day after.
+
+    Both prices are the last one known at some time, so one lookup of two times per entry finds them.
+    """
+    prices = (ticks.where("current_price_usd > 0 and id is not null")
+              .groupBy("id", F.col("fetch_timestamp").alias("at"))
+              .agg(F.min(F.struct("data_source", (-F.col("current_price_usd")).alias("less"))).alias("first"))
+              .select("id", "at", F.struct("at", (-F.col("first.less")).alias("price")).alias("known")))
+    day = F.expr("interval 24 hours")
+    asked = trending.select("payload_id", "entry", "id", F.col("fetch_timestamp").alias("listed_at")).withColumn(
+        "at", F.explode(F.array(F.col("listed_at"), F.col("listed_at") + day)))
+    fresh = F.when(F.col("known.at") > F.col("at") - day, F.col("known.price"))
+    before, after = F.col("price_before_usd"), F.col("price_after_usd")
+    return (last_known(asked, prices).groupBy("payload_id", "entry", "id", "listed_at")
+            .agg(F.max(F.when(F.col("at") == F.col("listed_at"), fresh)).alias("price_before_usd"),
+                 F.max(F.when(F.col("at") > F.col("listed_at"), fresh)).alias("price_after_usd"))
+            .withColumn("change_percent", (after / before - 1) * 100))
+
+
+@job
+def trending_price_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How much each coin's price moved in the day after it was listed among the trending searches."""
+    return price_impact(N.normalize_trending(tables.raw_payloads(spark, root)), tables.ticks(spark, root))
+
+
+def _last_price_sql(after: str, until: str) -> str:
+    return f"""(SELECT current_price_usd FROM coin_ticks AS c
+   WHERE c.id = t.id AND current_price_usd > 0 AND timezone('UTC', c.fetch_timestamp) > {after}
+     AND timezone('UTC', c.fetch_timestamp) <= {until}
+   ORDER BY c.fetch_timestamp DESC, c.data_source, current_price_usd DESC LIMIT 1)"""
+
+
+TRENDING_PRICE_IMPACT_SQL = f"""
+WITH t AS ({NORMALIZE_TRENDING_SQL}),
+p AS (
+  SELECT payload_id, entry, id, fetch_timestamp AS listed_at,
+         {_last_price_sql("t.fetch_timestamp - INTERVAL 24 HOURS", "t.fetch_timestamp")} AS price_before_usd,
+         {_last_price_sql("t.fetch_timestamp", "t.fetch_timestamp + INTERVAL 24 HOURS")} AS price_after_usd
+  FROM t)
+SELECT *, (price_after_usd / price_before_usd - 1) * 100 AS change_percent FROM p
+"""
+
+
 def sentiment_with_market(sentiment: DataFrame, market: DataFrame) -> DataFrame:
     """Per UTC day: readings, mean and last fear-and-greed value (last by fetch
     time, then payload id) and the day's newest global snapshot figures; days
