@@ -147,6 +147,20 @@ def test_one_large_file_comes_in_small_batches(spark, tmp_path):
     assert len(batches) == 2 and sorted(sum(batches, [])) == list(range(1700, 2201))
 
 
+def test_consumers_share_a_subscription(spark, tmp_path):
+    root, base = str(tmp_path), str(tmp_path / "job")
+    _write_records(spark, root, "a", [{"n": n} for n in range(4000)])
+    offsets = lambda: sorted(r.offset for r in J.subscribe_messages(spark, root, base=base).select("offset").collect())
+    assert offsets() == list(range(4000))
+    # Eight batches of 500, which one consumer would have to take one after the other.
+    batches = [len(list(f.glob("[0-9]*"))) for f in (tmp_path / "job").rglob("checkpoint/commits")]
+    assert sum(batches) >= 8 and max(batches) <= 4
+    files = spark.read.parquet(*map(str, (tmp_path / "job").glob("**/messages"))).groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] == 500
+    _write_records(spark, root, "b", [{"n": n} for n in range(10)], first=4000)
+    assert offsets() == list(range(4010))
+
+
 def test_tick_store_counts_duplicates_as_successes(spark, tmp_path):
     tick = {"symbol": "btc", "current_price_usd": 5, "producer_timestamp": "2024-05-01T10:00:00"}
     root, base = str(tmp_path), str(tmp_path / "job-1")

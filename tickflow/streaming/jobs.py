@@ -11,6 +11,9 @@ resumes where it stopped without losing or repeating records.
 
 from __future__ import annotations
 
+import functools
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ from tickflow.session import new_run_dir
 from tickflow.sources import files
 from tickflow.sources.keyed import KeyedTable
 from tickflow.streaming import runner
-from tickflow.streaming.sources import file_topics, in_small_batches
+from tickflow.streaming.sources import file_topics, in_small_batches, share_of
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "message_key", "kafka_timestamp", "valid",
                    "reason", "symbol"]
@@ -33,6 +36,9 @@ ENRICHED_COLUMNS = ["topic", "partition", "offset", "symbol", "current_price_usd
 ALERT_COLUMNS = ["topic", "partition", "offset", "symbol", "price_change_percentage_24h",
                  "message"]
 
+# Consumers that share a subscription. A job restarted in its folder needs the same number.
+CONSUMERS = 8
+
 
 class StreamRun:
     """Folders of one streaming job run: checkpoint and outputs."""
@@ -131,23 +137,40 @@ def consumer_stats(spark: SparkSession, root: str, base: str | None = None,
     return Msg.stats_with_rate(_latest_batch(run.read("stats")))
 
 
+def _deliver(run: StreamRun, stream: DataFrame, trigger: str | None) -> None:
+    """Store a stream's messages with key and value as text (invalid bytes replaced)."""
+    out = stream.select("topic", "partition", "offset",
+                        Msg.utf8_text(F.col("key")).alias("key"),
+                        Msg.utf8_text(F.col("value")).alias("value"), "timestamp")
+    q = runner.to_files(out, run.out("messages"), run.checkpoint, trigger)
+    runner.settle(q, trigger)
+
+
 @job
 def subscribe_messages(spark: SparkSession, root: str, starting: str = "earliest",
                        base: str | None = None, trigger: str | None = None,
                        source: DataFrame | None = None) -> DataFrame:
     """Deliver every message of the raw and processed topics with key and value
     as text (invalid bytes replaced), at most 500 at a time. ``source`` may be a broker
-    subscription (``kafka_topics`` with these topics, ``starting`` and the same limit)."""
+    subscription (``kafka_topics`` with these topics, ``starting`` and the same limit).
+
+    A batch of 500 takes far longer to start and commit than to read. The file-backed log is
+    therefore read by a group of consumers side by side, each with its share of the messages,
+    its own limit and its own checkpoint."""
     run = StreamRun(spark, "subscribe_messages", base)
-    stream = source if source is not None else in_small_batches(file_topics(
-        spark, root, [Msg.RAW_TOPIC, Msg.PROCESSED_TOPIC], starting=starting, started=run.out("first-start")),
-        run.base, trigger)
-    out = stream.select("topic", "partition", "offset",
-                        Msg.utf8_text(F.col("key")).alias("key"),
-                        Msg.utf8_text(F.col("value")).alias("value"), "timestamp")
-    q = runner.to_files(out, run.out("messages"), run.checkpoint, trigger)
-    runner.settle(q, trigger)
-    return run.read("messages")
+    if source is not None:
+        _deliver(run, source, trigger)
+        return run.read("messages")
+    log = file_topics(spark, root, [Msg.RAW_TOPIC, Msg.PROCESSED_TOPIC], starting=starting,
+                      started=run.out("first-start"))
+    group = [StreamRun(spark, "subscribe_messages", run.out(f"consumer-{i}")) for i in range(CONSUMERS)]
+
+    def consume(i: int) -> None:
+        _deliver(group[i], in_small_batches(share_of(log, i, CONSUMERS), group[i].base, trigger), trigger)
+
+    with ThreadPoolExecutor(CONSUMERS) as pool:
+        list(pool.map(consume, range(CONSUMERS)))
+    return functools.reduce(DataFrame.union, [member.read("messages") for member in group])
 
 
 @job

@@ -65,6 +65,12 @@ def file_topics(spark: SparkSession, root: str, topics: list[str] | None = None,
     return stream
 
 
+def share_of(messages: DataFrame, member: int, members: int) -> DataFrame:
+    """The messages that one of several consumers gets: runs of neighbouring offsets, dealt by hash."""
+    run = F.floor(F.col("offset") / MAX_RECORDS_PER_TRIGGER)
+    return messages.where(F.pmod(F.xxhash64("topic", "partition", run), F.lit(members)) == member)
+
+
 def in_small_batches(stream: DataFrame, base: str, trigger: str | None = None,
                      max_records: int = MAX_RECORDS_PER_TRIGGER) -> DataFrame:
     """``stream`` delivered in micro-batches of at most ``max_records`` records.
