@@ -55,6 +55,15 @@ def test_large_partitions_get_several_files(lake):
     assert report[1] == 2 and _rows(lake) == rows
 
 
+@pytest.mark.parametrize("task_rows, tasks", [(26, 1), (25, 2), (5, 2)])
+def test_partitions_share_a_task_up_to_its_rows(lake, monkeypatch, task_rows, tasks):
+    monkeypatch.setattr(upkeep, "ROWS_PER_TASK", task_rows, raising=False)
+    rows = _rows(lake)
+    report = {r.hour: r.files_after for r in upkeep.compact(lake, ORDER).collect()}
+    merged = {path.rsplit("/", 1)[1][:10] for hour, path in _files(lake) if hour < 3}
+    assert len(merged) == tasks and report == {1: 1, 2: 1, 3: 1} and _rows(lake) == rows
+
+
 def test_failure_midway_loses_no_row(lake, monkeypatch):
     rows, switch, done = _rows(lake), LakeTable.relocate, []
 

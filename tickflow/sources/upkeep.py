@@ -13,6 +13,7 @@ from tickflow.sources.tick_store import STORE_KEY
 
 FILE_BYTES = 128 << 20
 FILES_PER_TASK = 64
+ROWS_PER_TASK = 200_000
 
 
 def partition_files(table: LakeTable, partitions: list[tuple] | None = None) -> DataFrame:
@@ -29,17 +30,19 @@ def _packed(crowded: dict[tuple, object], file_bytes: int) -> tuple[list[tuple],
     """First task and number of tasks for each partition, and the number of all tasks.
 
     A task writes one file for each of its partitions: partitions of several files have a task
-    for each, small ones share tasks of ``file_bytes`` or ``FILES_PER_TASK`` partitions at most.
+    for each, small ones share tasks of ``file_bytes``, ``FILES_PER_TASK`` partitions or
+    ``ROWS_PER_TASK`` at most: a task sorts its rows in memory, where they take far more than in files.
     """
-    plan, tasks, left, room = [], 0, 0, 0
+    plan, tasks, left, room, rows = [], 0, 0, 0, 0
     for partition, r in crowded.items():
-        if r.needed == 1 and left and room >= r.bytes:
-            left, room = left - 1, room - r.bytes
+        if r.needed == 1 and left and room >= r.bytes and rows >= r.rows:
+            left, room, rows = left - 1, room - r.bytes, rows - r.rows
             plan.append((*partition, tasks - 1, 1))
             continue
         plan.append((*partition, tasks, r.needed))
         tasks += r.needed
         left, room = (FILES_PER_TASK - 1, file_bytes - r.bytes) if r.needed == 1 else (0, 0)
+        rows = ROWS_PER_TASK - r.rows
     return plan, tasks
 
 
